@@ -45,13 +45,19 @@ def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
+def is_json_container(line: Column) -> Column:
+    """The whole line is valid JSON with an object or an array at top level."""
+    return F.json_object_keys(line).isNotNull() | F.json_array_length(line).isNotNull()
+
+
 def parsed_envelopes(line: Column) -> Column:
     """Envelopes held by a line: an object gives one, an array of objects one per element.
 
-    NULL when the line is not valid JSON, its top level is neither an object
-    nor an array of objects.
+    NULL when the line is not valid JSON, or its top level is neither an
+    object nor an array of objects.  The validity test comes first because
+    ``from_json`` keeps the fields it read before a truncation.
     """
-    return F.from_json(line, _ENVELOPES)
+    return F.when(is_json_container(line), F.from_json(line, _ENVELOPES))
 
 
 def is_bad_line(line: Column) -> Column:
