@@ -33,7 +33,6 @@ FILE_NAME = "file_name"
 _BLANK = r"^[ \t\r\n]*$"
 
 _ENVELOPES = T.ArrayType(ENVELOPE_SCHEMA)
-_NULL_ENVELOPE = F.lit(None).cast(ENVELOPE_SCHEMA)
 
 
 def readable_file(file_name: Column) -> Column:
@@ -72,7 +71,7 @@ def envelopes_from_lines(lines: DataFrame, line_col: str = LINE, keep: tuple[str
     """
     line = F.col(line_col)
     parsed = parsed_envelopes(line)
-    envelopes = F.when(parsed.isNull(), F.array(_NULL_ENVELOPE)).otherwise(parsed)
+    envelopes = F.when(parsed.isNull(), F.array(F.lit(None).cast(ENVELOPE_SCHEMA))).otherwise(parsed)
     return lines.where(~is_blank(line)).select(*keep, F.inline(envelopes))
 
 
