@@ -50,11 +50,13 @@ LATEST_ORDER_SQL = (
     "referring_domain ASC NULLS LAST"
 )
 
-# The curated counts of every run date, as SQL.
-CURATED_DAYS_SQL = f"""
+
+def curated_sql(source: str) -> str:
+    """The curated counts of every run date of ``source`` (a table name or parenthesised query)."""
+    return f"""
 WITH kept AS (
   SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn
-  FROM standardised_web_events
+  FROM {source}
 ), counted AS (
   SELECT _run_date, {LABEL_SQL} AS domain_of_interest, count(*) AS unique_events
   FROM kept WHERE rn = 1 GROUP BY ALL
@@ -64,3 +66,6 @@ SELECT domain_of_interest, unique_events,
        CAST(_run_date AS INT) AS _run_date
 FROM counted
 """
+
+
+CURATED_DAYS_SQL = curated_sql("standardised_web_events")
