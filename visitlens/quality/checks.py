@@ -83,7 +83,9 @@ def suite_from_frame(specs: DataFrame, suite: str) -> tuple[Check, ...]:
             if r["check_name"] not in types:
                 types[r["check_name"]] = []
                 checks.append(Check(r["check_name"], COLUMN_TYPE))
-            types[r["check_name"]].append((r["column_name"], r["expected_type"]))
+            # A type row without a column names nothing to check.
+            if r["column_name"] is not None:
+                types[r["check_name"]].append((r["column_name"], r["expected_type"]))
         elif r["check_kind"] == ROW_COUNT_POSITIVE:
             checks.append(Check(r["check_name"], ROW_COUNT_POSITIVE))
         elif r["check_kind"] == VALID_VALUES:
