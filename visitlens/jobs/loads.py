@@ -3,6 +3,8 @@ what was stored."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from visitlens.sinks.tables import write_partitions
 from visitlens.sources.landing import LOAD_DAY
 from visitlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Salt used when masking is run without one.
 DEFAULT_MASK_SALT = "visitlens"
 
@@ -88,7 +92,8 @@ DAILY_LOAD_END_TO_END_SQL = (
 def backfill_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise and curate every landed day; returns the full curated history."""
     config = _config(spark, data_dir, "backfill")
-    backfill(spark, config)
+    # A day failing its checks is reported and keeps its rows; the other days still load.
+    backfill(spark, config, raise_on_failure=False)
     return spark.read.table(config.curated_table)
 
 
@@ -99,8 +104,8 @@ def standardise_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing folder standardised in one job, a partition per load day, each day checked."""
     ws = new_workspace(spark, "standardise_all_days")
     _, _, failures = standardise_days(spark, lines(spark, data_dir), ws.table("standardised"), ws.path("standardised"))
-    if failures:
-        raise RuntimeError(f"standardised checks failed for days {sorted(failures)}")
+    for day, names in sorted(failures.items()):
+        log.warning("standardise: run date %s failed checks %s; its written rows stay", day, names)
     return spark.read.table(ws.table("standardised"))
 
 
@@ -159,12 +164,12 @@ def rerun_days_with_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     config = _config(spark, data_dir, "late_rerun")
     all_lines = config.landing
     # The regular daily loads ran before the late files were noticed.
-    backfill(spark, config)
+    backfill(spark, config, raise_on_failure=False)
     late_days = sorted(
         run_date_int(r[LOAD_DAY]) for r in late_files(all_lines).select(LOAD_DAY).distinct().collect()
     )
     if late_days:
-        backfill(spark, config, days=late_days)
+        backfill(spark, config, days=late_days, raise_on_failure=False)
     return spark.read.table(config.curated_table).where(F.col(RUN_DATE).isin(*late_days))
 
 

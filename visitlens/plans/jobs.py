@@ -13,6 +13,7 @@ instead of one job per day.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -39,6 +40,8 @@ from visitlens.sources.landing import (
 )
 from visitlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class JobFailed(RuntimeError):
     """A job wrote its partitions but a check did not pass, or nothing was written."""
@@ -283,6 +286,8 @@ def backfill(
         for day, names in source.items():
             failures.setdefault(day, []).extend(names)
     result = BackfillResult(run_days, std_rows, cur_rows, failures)
+    for day, names in sorted(failures.items()):
+        log.warning("backfill: run date %s failed checks %s; its written rows stay", day, names)
     if failures and raise_on_failure:
         raise BackfillFailed(f"backfill: {len(failures)} day(s) failed their checks: {sorted(failures)}", result)
     return result
