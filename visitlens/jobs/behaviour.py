@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.functions.referrer import classify
+from visitlens.functions.referrer import DEFAULT_LABELS, classify
 from visitlens.jobs.common import LABEL_SQL, standardised
 from visitlens.operators.components import connected_components
 from visitlens.operators.sessions import sessionize
@@ -22,7 +22,7 @@ def sessionize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     events = df.select(*STANDARDISED_COLUMNS).distinct().withColumn(
         "entry_label", classify(F.col("referring_domain"))
     )
-    return sessionize(events, "distinct_id", "event_processed_timestamp", "entry_label")
+    return sessionize(events, "distinct_id", "event_processed_timestamp", "entry_label", label_values=DEFAULT_LABELS)
 
 
 SESSIONIZE_VISITORS_SQL = f"""

@@ -194,8 +194,13 @@ FROM per_id GROUP BY load_day
 
 
 def dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivered record id; copies of an id are identical, so any copy serves."""
-    return records(spark, data_dir).dropDuplicates(["_airbyte_ab_id"])
+    """One row per delivered record id.
+
+    Copies of an id are exact copies, so dropping repeated whole rows keeps one
+    per id; that is a hash aggregation whose map side already removes most
+    copies, where a per-id ``dropDuplicates`` would sort every record.
+    """
+    return records(spark, data_dir).distinct()
 
 
 DEDUP_REDELIVERIES_SQL = "SELECT DISTINCT * FROM web_event_records"

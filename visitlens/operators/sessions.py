@@ -16,6 +16,8 @@ No task ever holds more than one bucket of one visitor's events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +32,22 @@ def sessionize(
     label: str,
     gap_ms: int = GAP_MS,
     bucket_ms: int = BUCKET_MS,
+    label_values: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, events, entry_source.
 
     A gap of exactly ``gap_ms`` continues the session.  ``entry_source`` is the
-    smallest ``label`` among the events at the session's first time.
+    smallest ``label`` among the events at the session's first time.  When
+    every label is one of ``label_values``, labels travel as their position in
+    binary order, so the final aggregation stays a hash aggregation.
     """
-    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), F.col(label).alias("lab")).withColumn(
+    lab = F.col(label)
+    ordered = None
+    if label_values is not None:
+        ordered = sorted(set(label_values), key=lambda v: v.encode("utf-8"))
+        codes = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])
+        lab = codes[lab]
+    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab")).withColumn(
         "b", F.floor(F.col("t") / F.lit(bucket_ms))
     )
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
@@ -64,8 +75,12 @@ def sessionize(
     joined = joined.withColumn(
         "session_start", F.coalesce(F.max(F.when(is_start, F.col("t"))).over(running), F.col("carried_start"))
     )
-    return joined.groupBy("k", "session_start").agg(
+    sessions = joined.groupBy("k", "session_start").agg(
         F.max("t").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.min(F.when(F.col("t") == F.col("session_start"), F.col("lab"))).alias("entry_source"),
-    ).select(F.col("k").alias(key), "session_start", "session_end", "events", "entry_source")
+    )
+    entry = F.col("entry_source")
+    if ordered is not None:
+        entry = F.array(*[F.lit(v) for v in ordered])[entry.cast("int")]
+    return sessions.select(F.col("k").alias(key), "session_start", "session_end", "events", entry.alias("entry_source"))
