@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlens.sources.tables import read_parquet_table
 
 # Run date used when a query that works on one day is run without one:
-# the load day the original job documents as its example.
+# a load day in the middle of the data's month.
 DEFAULT_RUN_DATE = 20230412
 
 STANDARDISED = "standardised_web_events"
