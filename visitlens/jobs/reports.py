@@ -152,8 +152,10 @@ def referrer_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     misses = df.where(F.col(LABEL) == "other").withColumn("would_be", classify(cleaned)).where(
         F.col("would_be") != "other"
     )
-    return misses.groupBy(RUN_DATE, "referring_domain").agg(
-        F.count(F.lit(1)).alias("events"), F.first("would_be").alias("would_be")
+    # would_be is a function of the referrer, so grouping by it keeps one row per referrer
+    # and the aggregation hash-based.
+    return misses.groupBy(RUN_DATE, "referring_domain", "would_be").agg(F.count(F.lit(1)).alias("events")).select(
+        RUN_DATE, "referring_domain", "events", "would_be"
     )
 
 

@@ -1,7 +1,10 @@
 """Connected components of an undirected graph given as an edge frame.
 
-Nodes get dense long ids once (checkpointed, so they stay fixed), then every
-node's label starts as its own id and is lowered round by round:
+Nodes get long ids in binary name order (a range-partitioned sort, then
+``monotonically_increasing_id``, which grows with the partition index), so the
+smallest id of a component is its smallest name and the final naming needs
+only joins on longs.  Every node's label starts as its own id and is lowered
+round by round:
 
 * propagate: a node takes the smallest label among itself and its neighbours;
 * jump: a node takes its label's label, which halves the distance to the
@@ -36,6 +39,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         pairs.select(F.col("a").alias("name"))
         .union(pairs.select(F.col("b").alias("name")))
         .distinct()
+        .orderBy("name")
         .withColumn("id", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -69,8 +73,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
-    named = labels.join(names.select(F.col("id").alias("node"), "name"), "node")
-    summary = named.groupBy("label").agg(
-        F.min("name").alias("component"), F.count(F.lit(1)).alias("component_size")
-    )
-    return named.join(summary, "label").select(F.col("name").alias("node"), "component", "component_size")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    component_names = names.select(F.col("id").alias("label"), F.col("name").alias("component"))
+    node_names = names.select(F.col("id").alias("node"), F.col("name"))
+    named = labels.join(node_names, "node").join(sizes, "label").join(component_names, "label")
+    return named.select(F.col("name").alias("node"), "component", "component_size")
