@@ -68,6 +68,9 @@ PAIRS = [
     (streams.stream_latest_per_visitor, streams.STREAM_LATEST_PER_VISITOR_SQL),
     (streams.stream_source_counts, streams.STREAM_SOURCE_COUNTS_SQL),
     (streams.stream_dedup_redeliveries, streams.STREAM_DEDUP_REDELIVERIES_SQL),
+    (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
+    (behaviour.bounce_rate_by_entry_source, behaviour.BOUNCE_RATE_BY_ENTRY_SOURCE_SQL),
+    (attribution.visitor_retention_by_first_source, attribution.VISITOR_RETENTION_BY_FIRST_SOURCE_SQL),
 ]
 
 

@@ -15,7 +15,13 @@ from visitlens.jobs.common import (
     rules,
     standardised,
 )
-from visitlens.operators.dedup import WHOLE_ROW_TIES, first_per_key, latest_event_order, latest_per_visitor
+from visitlens.operators.dedup import (
+    WHOLE_ROW_TIES,
+    earliest_event_order,
+    first_per_key,
+    latest_event_order,
+    latest_per_visitor,
+)
 from visitlens.operators.ranking import count_by, dense_rank_by, sort_by_rank
 from visitlens.plans.curate import COUNT, LABEL, curate, curate_days, rank_sources, with_source
 from visitlens.schemas import CURATED_COLUMNS, RUN_DATE, STANDARDISED_COLUMNS
@@ -384,3 +390,59 @@ def filter_run_date(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DAT
 
 
 FILTER_RUN_DATE_SQL = f"SELECT * FROM standardised_web_events WHERE _run_date = {DEFAULT_RUN_DATE}"
+
+
+# ------------------------------------------------------------------ cohorts
+
+RETENTION_DAYS = 7
+
+
+def visitor_retention_by_first_source(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
+    """Visitors first seen on each run date, by the source of their first event that day, and how
+    many of them come back on a later run date within ``days`` days."""
+    df = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull())
+    # One row per (visitor, run date): everything below joins aggregated rows only.
+    seen = df.select("distinct_id", RUN_DATE).distinct().withColumn("day", run_date_to_date(F.col(RUN_DATE)))
+    first = seen.groupBy("distinct_id").agg(F.min("day").alias("first_day"))
+    back = (
+        seen.join(first, "distinct_id")
+        .where((F.col("day") > F.col("first_day")) & (F.datediff("day", "first_day") <= days))
+        .select("distinct_id")
+        .distinct()
+        .withColumn("returned", F.lit(True))
+    )
+    firsts = first.select("distinct_id", F.date_format("first_day", "yyyyMMdd").cast("int").alias(RUN_DATE))
+    touch = first_per_key(
+        df.join(firsts, ["distinct_id", RUN_DATE], "left_semi").select(
+            RUN_DATE, "distinct_id", "referring_domain", "event_processed_timestamp", "airbyte_emitted_at_timestamp"
+        ),
+        [RUN_DATE, "distinct_id"],
+        earliest_event_order(),
+    )
+    cohort = with_source(touch, name="first_source").join(back, "distinct_id", "left")
+    return cohort.groupBy(RUN_DATE, "first_source").agg(
+        F.count(F.lit(1)).alias("new_visitors"),
+        F.count_if(F.col("returned").isNotNull()).alias("returned_visitors"),
+    ).withColumn("retention", F.col("returned_visitors") / F.col("new_visitors"))
+
+
+VISITOR_RETENTION_BY_FIRST_SOURCE_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT distinct_id, _run_date, strptime(CAST(_run_date AS VARCHAR), '%Y%m%d')::DATE AS day
+  FROM standardised_web_events WHERE distinct_id IS NOT NULL
+), first AS (SELECT distinct_id, min(_run_date) AS first_run, min(day) AS first_day FROM seen GROUP BY 1),
+back AS (
+  SELECT DISTINCT s.distinct_id FROM seen s JOIN first f USING (distinct_id)
+  WHERE s.day > f.first_day AND s.day <= f.first_day + INTERVAL {RETENTION_DAYS} DAY
+), touch AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e._run_date, e.distinct_id ORDER BY
+    event_processed_timestamp ASC NULLS LAST, airbyte_emitted_at_timestamp ASC NULLS LAST,
+    referring_domain ASC NULLS LAST) AS rn
+  FROM standardised_web_events e JOIN first f ON f.distinct_id = e.distinct_id AND f.first_run = e._run_date
+)
+SELECT t._run_date, {LABEL_SQL.replace('referring_domain', 't.referring_domain')} AS first_source,
+       count(*) AS new_visitors, count(b.distinct_id) AS returned_visitors,
+       count(b.distinct_id) / count(*) AS retention
+FROM touch t LEFT JOIN back b ON b.distinct_id = t.distinct_id
+WHERE t.rn = 1 GROUP BY ALL
+"""
\ No newline at end of file

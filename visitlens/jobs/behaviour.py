@@ -70,3 +70,37 @@ WITH RECURSIVE e AS (
 r(v, w) AS (SELECT v, v FROM n UNION SELECT r.v, u.b FROM r JOIN u ON u.a = r.w)
 SELECT v AS identity, min(w) AS cluster_id, count(*) AS cluster_size FROM r GROUP BY v
 """
+
+
+def bounce_rate_by_entry_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of session start and entry source: sessions, single-event sessions (bounces),
+    bounce rate, events per session and mean session length."""
+    sessions = sessionize_visitors(spark, data_dir)
+    day = F.date_format(F.timestamp_millis("session_start"), "yyyyMMdd").cast("int")
+    return (
+        sessions.withColumn("session_day", day)
+        .groupBy("session_day", "entry_source")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("events") == 1).alias("bounces"),
+            F.sum("events").cast("bigint").alias("events"),
+            F.sum(F.col("session_end") - F.col("session_start")).cast("bigint").alias("total_ms"),
+        )
+        .select(
+            "session_day", "entry_source", "sessions", "bounces",
+            (F.col("bounces") / F.col("sessions")).alias("bounce_rate"),
+            (F.col("events") / F.col("sessions")).alias("events_per_session"),
+            (F.col("total_ms") / F.col("sessions")).alias("mean_session_ms"),
+        )
+    )
+
+
+BOUNCE_RATE_BY_ENTRY_SOURCE_SQL = f"""
+WITH s AS ({SESSIONIZE_VISITORS_SQL})
+SELECT CAST(strftime(make_timestamp(session_start * 1000), '%Y%m%d') AS INT) AS session_day, entry_source,
+       count(*) AS sessions, count(*) FILTER (WHERE events = 1) AS bounces,
+       count(*) FILTER (WHERE events = 1) / count(*) AS bounce_rate,
+       sum(events) / count(*) AS events_per_session,
+       sum(session_end - session_start) / count(*) AS mean_session_ms
+FROM s GROUP BY ALL
+"""

@@ -330,3 +330,59 @@ GROUP BY load_day
 """
 
 _ = run_date_to_date
+
+
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing folder: readable and temporary files, line kinds, envelopes, and landing times."""
+    df = lines(spark, data_dir)
+    status = line_status(F.col(LINE), F.col(FILE_NAME))
+    held = F.when(status.isin("object", "array"), F.size(object_texts(F.col(LINE)))).otherwise(F.lit(0))
+    readable = readable_file(F.col(FILE_NAME))
+    per_line = df.select(LOAD_DAY, FILE_NAME, "landed_at", readable.alias("readable"), status.alias("status"),
+                         held.alias("held"))
+    # Per file first, then per folder: two hash aggregations instead of distinct counts.
+    per_file = per_line.groupBy(LOAD_DAY, FILE_NAME, "readable").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") == "blank").alias("blank_lines"),
+        F.count_if(F.col("status") == "bad").alias("bad_lines"),
+        F.sum("held").alias("held"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    ok = F.col("readable")
+    return per_file.groupBy(LOAD_DAY).agg(
+        F.count_if(ok).alias("files"),
+        F.count_if(~ok).alias("skipped_files"),
+        F.coalesce(F.sum(F.when(ok, F.col("lines"))), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(ok, F.col("blank_lines"))), F.lit(0)).cast("bigint").alias("blank_lines"),
+        F.coalesce(F.sum(F.when(ok, F.col("bad_lines"))), F.lit(0)).cast("bigint").alias("bad_lines"),
+        F.sum("held").cast("bigint").alias("envelopes_held"),
+        F.min(F.when(ok, F.col("first_landed_at"))).alias("first_landed_at"),
+        F.max(F.when(ok, F.col("last_landed_at"))).alias("last_landed_at"),
+    )
+
+
+LANDING_FILE_INVENTORY_SQL = """
+WITH s AS (
+  SELECT load_day, file_name, landed_at, line,
+    NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')) AS readable,
+    CASE WHEN starts_with(file_name, '_') OR starts_with(file_name, '.') THEN 'skipped'
+         WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blank'
+         WHEN json_valid(line) AND json_type(line::JSON) = 'OBJECT' THEN 'object'
+         WHEN json_valid(line) AND json_type(line::JSON) = 'ARRAY' THEN 'array'
+         ELSE 'bad' END AS status
+  FROM raw_event_lines
+)
+SELECT load_day,
+  count(DISTINCT file_name) FILTER (WHERE readable) AS files,
+  count(DISTINCT file_name) FILTER (WHERE NOT readable) AS skipped_files,
+  count(*) FILTER (WHERE readable) AS lines,
+  count(*) FILTER (WHERE status = 'blank') AS blank_lines,
+  count(*) FILTER (WHERE status = 'bad') AS bad_lines,
+  CAST(sum(CASE status WHEN 'object' THEN 1
+    WHEN 'array' THEN coalesce(list_count(list_filter(json_extract(line, '$[*]'), lambda x: json_type(x) = 'OBJECT')), 0)
+    ELSE 0 END) AS BIGINT) AS envelopes_held,
+  min(landed_at) FILTER (WHERE readable) AS first_landed_at,
+  max(landed_at) FILTER (WHERE readable) AS last_landed_at
+FROM s GROUP BY load_day
+"""
