@@ -18,11 +18,15 @@ no label changes, an action that returns one number.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.plans.workspace import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
     """Columns node, component (the smallest node of its component), component_size.
@@ -54,24 +58,25 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     )
 
     labels = names.select(F.col("id").alias("node"), F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
         offered = graph.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("before")
         )
-        spread = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("before"))
+        spread = own.union(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         target = spread.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
         jumped = spread.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "before"
         )
-        nxt = jumped.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "before"), "node").where(
-            F.col("label") != F.col("before")
-        ).limit(1).count()
-        labels = nxt
+        settled = jumped.checkpoint()
+        changed = settled.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = settled.select("node", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    log.info("connected components settled after %d rounds", rounds)
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     component_names = names.select(F.col("id").alias("label"), F.col("name").alias("component"))
