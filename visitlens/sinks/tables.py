@@ -40,6 +40,28 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (a staging area), through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def write_partitions_staged(df: DataFrame, table: str, staging: str, **kwargs) -> int:
+    """``write_partitions`` for a frame that reads the partitions it replaces.
+
+    The frame is first written to ``staging`` (a folder of the caller's own,
+    unique to this write), the partitions are replaced from there, and the
+    staging folder is removed.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(staging)
+    try:
+        return write_partitions(spark.read.parquet(staging), table, **kwargs)
+    finally:
+        remove_own_folder(spark, staging)
+
+
 def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     """The frame's columns in the table's order, matched by name."""
     target = spark.read.table(table).columns

@@ -15,7 +15,7 @@ from visitlens.operators.ranking import count_by
 from visitlens.plans.curate import COUNT, LABEL
 from visitlens.plans.standardise import standardise_by_folder
 from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
-from visitlens.sinks.tables import table_exists, write_partitions
+from visitlens.sinks.tables import table_exists, write_partitions, write_partitions_staged
 from visitlens.sources.landing import LOAD_DAY, envelopes_from_lines
 
 
@@ -67,35 +67,37 @@ class LatestPerVisitorMerge:
     def __init__(
         self,
         table: str,
-        location: str | None = None,
+        location: str,
         counts_table: str | None = None,
         counts_location: str | None = None,
         rules: Sequence[Rule] = DEFAULT_RULES,
     ):
         self.table = table
         self.location = location
+        # Each batch stages its merged rows here and removes them after the write.
+        self.staging = location.rstrip("/") + "_staging"
         self.counts_table = counts_table
         self.counts_location = counts_location
         self.rules = tuple(rules)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = latest_per_visitor(batch.select(*STANDARDISED_COLUMNS), extra_ties=WHOLE_ROW_TIES).checkpoint()
-        days = [r[RUN_DATE] for r in fresh.select(RUN_DATE).distinct().collect()]
+        rows = batch.select(*STANDARDISED_COLUMNS)
+        days = [r[RUN_DATE] for r in rows.select(RUN_DATE).distinct().collect()]
         if not days:
             return
         if table_exists(spark, self.table):
             stored = spark.read.table(self.table).where(F.col(RUN_DATE).isin(*days)).select(*STANDARDISED_COLUMNS)
-            merged = latest_per_visitor(stored.unionByName(fresh), extra_ties=WHOLE_ROW_TIES)
+            merged = latest_per_visitor(stored.unionByName(rows), extra_ties=WHOLE_ROW_TIES)
+            # The merge reads the partitions it replaces, so it is staged first.
+            write_partitions_staged(merged, self.table, f"{self.staging}/batch={batch_id}", location=self.location)
         else:
-            merged = fresh
-        # Materialise before replacing the partitions the merge read from.
-        write_partitions(merged.checkpoint(), self.table, location=self.location)
+            write_partitions(latest_per_visitor(rows, extra_ties=WHOLE_ROW_TIES), self.table, location=self.location)
         if self.counts_table is not None:
             latest = spark.read.table(self.table).where(F.col(RUN_DATE).isin(*days))
             labelled = latest.withColumn(LABEL, classify(F.col("referring_domain"), self.rules))
             counts = count_by(labelled, [RUN_DATE, LABEL], COUNT).select(LABEL, COUNT, RUN_DATE)
-            write_partitions(counts.checkpoint(), self.counts_table, location=self.counts_location)
+            write_partitions(counts, self.counts_table, location=self.counts_location)
 
 
 def latest_per_visitor_stream(
