@@ -221,3 +221,19 @@ def test_backfill_reports_failed_days_and_keeps_others(spark):
     assert result.days == [20230412, 20230413]
     assert set(result.failures) == {20230413}
     assert _by_day(spark, config.standardised_table) == {20230412: 1}
+
+
+def test_command_line_runs_both_tasks(spark):
+    from visitlens.__main__ import main
+
+    root = _landing_root()
+    scratch = tempfile.mkdtemp()
+    std, cur = _name(), _name()
+    common = ["--execution-date", "2023-04-12", "--landing", root, "--standardised-table", std,
+              "--curated-table", cur, "--standardised-location", os.path.join(scratch, "s"),
+              "--curated-location", os.path.join(scratch, "c")]
+    assert main(["--task", "standardise", *common]) == 0
+    assert main(["--task", "curate", *common]) == 0
+    assert spark.read.table(cur).count() == 2
+    with pytest.raises(UnknownTaskError):
+        main(["--task", "publish", *common])

@@ -92,10 +92,11 @@ def run_stage(
     location: str | None = None,
     partition_by: Sequence[str] = (RUN_DATE,),
     task: str = "stage",
+    fmt: str = "parquet",
 ) -> JobResult:
     """Apply ``steps`` to ``frame``, replace the run date's partitions of ``table``, check them."""
     out = reduce(lambda df, step: df.transform(step), steps, frame)
-    written = write_partitions(out, table, location=location, partition_by=partition_by)
+    written = write_partitions(out, table, location=location, partition_by=partition_by, fmt=fmt)
     stored = read_table(frame.sparkSession, table, run_date)
     report = evaluate(stored, suite).collect()
     return _finish(JobResult(task, run_date_int(run_date), written, report))
@@ -117,6 +118,7 @@ def standardise_job(
     mask_salt: str | None = None,
     quarantine_table: str | None = None,
     quarantine_location: str | None = None,
+    fmt: str = "parquet",
 ) -> JobResult:
     """Load one landing folder into the standardised table and check the day.
 
@@ -131,7 +133,7 @@ def standardise_job(
     else:
         envelopes = envelopes_from_lines(day_lines)
     frame = standardise(envelopes, run_date, mask_salt=mask_salt)
-    return run_stage(frame, table, run_date, STANDARDISED_SUITE, location=location, task="standardise")
+    return run_stage(frame, table, run_date, STANDARDISED_SUITE, location=location, task="standardise", fmt=fmt)
 
 
 QUARANTINE_COLUMNS = (LOAD_DAY, FILE_NAME, "line_no", LINE)
@@ -162,11 +164,12 @@ def curate_job(
     table: str,
     location: str | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    fmt: str = "parquet",
 ) -> JobResult:
     """Rank one standardised day's sources into the curated table and check the day."""
     day = read_table(spark, source_table, run_date)
     frame = curate_days(day, rules)
-    return run_stage(frame, table, run_date, CURATED_SUITE, location=location, task="curate")
+    return run_stage(frame, table, run_date, CURATED_SUITE, location=location, task="curate", fmt=fmt)
 
 
 @dataclass(frozen=True)
@@ -178,15 +181,18 @@ class JobConfig:
     curated_table: str
     standardised_location: str | None = None
     curated_location: str | None = None
+    fmt: str = "parquet"
 
 
 def run_task(spark: SparkSession, task: str, execution_date: str, config: JobConfig) -> JobResult:
     """Start a job by task name ('standardise' or 'curate') and ISO run date."""
     day = dt.date.fromisoformat(execution_date)
     if task == "standardise":
-        return standardise_job(spark, config.landing, day, config.standardised_table, config.standardised_location)
+        return standardise_job(spark, config.landing, day, config.standardised_table, config.standardised_location,
+                               fmt=config.fmt)
     if task == "curate":
-        return curate_job(spark, config.standardised_table, day, config.curated_table, config.curated_location)
+        return curate_job(spark, config.standardised_table, day, config.curated_table, config.curated_location,
+                          fmt=config.fmt)
     raise UnknownTaskError(f"unknown task {task!r}; expected 'standardise' or 'curate'")
 
 
