@@ -79,3 +79,23 @@ PAIRS = [
 def test_query_matches_sql(spark, folder, query, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+ZONE_SENSITIVE = [
+    (behaviour.bounce_rate_by_entry_source, behaviour.BOUNCE_RATE_BY_ENTRY_SOURCE_SQL),
+    (reports.late_event_lag_report, reports.LATE_EVENT_LAG_REPORT_SQL),
+    (reports.hourly_events_by_source, reports.HOURLY_EVENTS_BY_SOURCE_SQL),
+    (landing.late_file_days_to_rerun, landing.LATE_FILE_DAYS_TO_RERUN_SQL),
+    (attribution.weekly_source_ranking, attribution.WEEKLY_SOURCE_RANKING_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ZONE_SENSITIVE, ids=[fn.__name__ for fn, _ in ZONE_SENSITIVE])
+def test_results_ignore_the_session_time_zone(spark, query, sql):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same_rows(query(spark, data_dir), data_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

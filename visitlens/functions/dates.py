@@ -38,7 +38,7 @@ def run_date_to_date(run_date: Column) -> Column:
 
 def folder_to_run_date(load_day: Column) -> Column:
     """A ``yyyy/MM/dd`` folder column as the ``yyyyMMdd`` int run date."""
-    return F.regexp_replace(load_day, "/", "").cast("int")
+    return F.regexp_replace(load_day, "/", "").try_cast("int")
 
 
 def week_start(day: Column) -> Column:

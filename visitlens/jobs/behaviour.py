@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.functions.dates import epoch_day
 from visitlens.functions.referrer import DEFAULT_LABELS, classify
 from visitlens.jobs.common import LABEL_SQL, standardised
 from visitlens.operators.components import connected_components
@@ -76,7 +77,8 @@ def bounce_rate_by_entry_source(spark: SparkSession, data_dir: str) -> DataFrame
     """Per UTC day of session start and entry source: sessions, single-event sessions (bounces),
     bounce rate, events per session and mean session length."""
     sessions = sessionize_visitors(spark, data_dir)
-    day = F.date_format(F.timestamp_millis("session_start"), "yyyyMMdd").cast("int")
+    # The UTC calendar day from epoch arithmetic, whatever the session's time zone.
+    day = F.date_format(F.date_from_unix_date(epoch_day(F.col("session_start"))), "yyyyMMdd").cast("int")
     return (
         sessions.withColumn("session_day", day)
         .groupBy("session_day", "entry_source")
