@@ -20,10 +20,9 @@ def sessionize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("distinct_id").isNotNull() & F.col("event_processed_timestamp").isNotNull()
     )
     # An exact repeated row is one event delivered twice.
-    events = df.select(*STANDARDISED_COLUMNS).distinct().withColumn(
-        "entry_label", classify(F.col("referring_domain"))
-    )
-    return sessionize(events, "distinct_id", "event_processed_timestamp", "entry_label", label_values=DEFAULT_LABELS)
+    events = df.select(*STANDARDISED_COLUMNS).withColumn("entry_label", classify(F.col("referring_domain")))
+    return sessionize(events, "distinct_id", "event_processed_timestamp", "entry_label", label_values=DEFAULT_LABELS,
+                      distinct_rows=True)
 
 
 SESSIONIZE_VISITORS_SQL = f"""

@@ -33,13 +33,17 @@ def sessionize(
     gap_ms: int = GAP_MS,
     bucket_ms: int = BUCKET_MS,
     label_values: Sequence[str] | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """One row per session: key, session_start, session_end, events, entry_source.
 
     A gap of exactly ``gap_ms`` continues the session.  ``entry_source`` is the
     smallest ``label`` among the events at the session's first time.  When
     every label is one of ``label_values``, labels travel as their position in
-    binary order, so the final aggregation stays a hash aggregation.
+    binary order, so the final aggregation stays a hash aggregation.  With
+    ``distinct_rows``, rows repeated in every column count once; they are
+    removed inside the (key, bucket) partitioning the sessions need anyway,
+    so this costs no extra shuffle.
     """
     lab = F.col(label)
     ordered = None
@@ -47,9 +51,11 @@ def sessionize(
         ordered = sorted(set(label_values), key=lambda v: v.encode("utf-8"))
         codes = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])
         lab = codes[lab]
-    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab")).withColumn(
-        "b", F.floor(F.col("t") / F.lit(bucket_ms))
-    )
+    bucket = F.floor(F.col(time) / F.lit(bucket_ms))
+    if distinct_rows:
+        events = events.withColumn("__bucket", bucket).repartition(key, "__bucket").distinct()
+        bucket = F.col("__bucket")
+    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab"), bucket.alias("b"))
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
     ev = ev.withColumn("inner_start", (F.col("t") - F.lag("t").over(in_bucket)) > gap_ms)
 
