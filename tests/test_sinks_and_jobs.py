@@ -237,3 +237,18 @@ def test_command_line_runs_both_tasks(spark):
     assert spark.read.table(cur).count() == 2
     with pytest.raises(UnknownTaskError):
         main(["--task", "publish", *common])
+
+
+def test_custom_stage_stores_the_visitor_snapshot(spark):
+    from tests.conftest import data_root
+    from tests.oracle import assert_same_rows
+    from visitlens.jobs import attribution, loads
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = loads.custom_stage_day(spark, data_dir)
+    assert got.columns[-2:] == ["domain_of_interest", "_run_date"]
+    want = f"""
+        SELECT distinct_id, device_id, referring_domain, current_url, device, event_processed_timestamp,
+               airbyte_emitted_at_timestamp, {attribution.LABEL_SQL} AS domain_of_interest, _run_date
+        FROM ({attribution.DEDUP_LATEST_PER_VISITOR_SQL}) WHERE _run_date = 20230412"""
+    assert_same_rows(got, data_dir, want)

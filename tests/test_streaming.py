@@ -94,3 +94,22 @@ def test_landing_ingest_reads_each_file_once(spark):
     ingest_landing(landing_stream(spark, landing), out, checkpoint)
     got = sorted((r._run_date, r.airbyte_emitted_at_timestamp or -1) for r in spark.read.parquet(out).collect())
     assert got == [(20230401, -1), (20230401, 1), (20230401, 2), (20230402, 3), (20230402, 4)]
+
+
+def test_event_time_windows_finalise_before_the_watermark(spark):
+    from tests.conftest import data_root
+    from tests.oracle import duckdb_rows
+    from visitlens.jobs import streams
+    from visitlens.jobs.common import LABEL_SQL
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = sorted(tuple(r) for r in streams.stream_event_time_windows(spark, data_dir).collect())
+    # The table arrives as one batch; afterwards the watermark is the newest event minus six hours,
+    # and exactly the windows ending at or before it are written.
+    _, want = duckdb_rows(data_dir, f"""
+        WITH e AS (SELECT event_processed_timestamp AS t, {LABEL_SQL} AS l FROM standardised_web_events
+                   WHERE event_processed_timestamp IS NOT NULL),
+        c AS (SELECT h, l, count(*) AS n FROM (SELECT CAST(floor(t / 3600000) * 3600000 AS BIGINT) AS h, l FROM e)
+              GROUP BY h, l)
+        SELECT h, l, n FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 6 * 3600000""")
+    assert got == sorted(tuple(r) for r in want)
