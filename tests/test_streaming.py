@@ -4,8 +4,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import functions as F
-
 from visitlens.operators.dedup import WHOLE_ROW_TIES, latest_per_visitor
 from visitlens.plans.curate import curate_days
 from visitlens.schemas import STANDARDISED_COLUMNS, STANDARDISED_SCHEMA

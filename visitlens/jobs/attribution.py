@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.functions.dates import run_date_to_date, week_start
-from visitlens.functions.referrer import DEFAULT_RULES, classify, label_sets, matches, rules_from_frame
+from visitlens.functions.referrer import DEFAULT_RULES, label_sets, matches, rules_from_frame
 from visitlens.jobs.common import (
     CURATED_DAYS_SQL,
     DEFAULT_RUN_DATE,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import day_folder, parse_run_date, run_date_int
 from visitlens.jobs.common import DEFAULT_RUN_DATE, curated_sql, lines, standardised
-from visitlens.jobs.landing import STANDARDISED_FROM_LINES_SQL, late_files, lenient_long_sql
+from visitlens.jobs.landing import STANDARDISED_FROM_LINES_SQL, late_files
 from visitlens.operators.dedup import WHOLE_ROW_TIES, latest_per_visitor
 from visitlens.plans.curate import with_source
 from visitlens.plans.jobs import (
@@ -218,4 +218,3 @@ def custom_stage_day(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DA
     return read_table(spark, ws.table("snapshot"), run_date)
 
 
-_ = lenient_long_sql

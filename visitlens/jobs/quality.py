@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.functions.dates import run_date_int
 from visitlens.jobs.common import CURATED_DAYS_SQL, DEFAULT_RUN_DATE, check_specs, standardised
 from visitlens.plans.curate import curate_days
 from visitlens.quality.checks import (
@@ -199,4 +198,3 @@ SELECT d._run_date, CASE WHEN coalesce(c.n, 0) > 0 THEN 'pass' ELSE 'fail' END A
 FROM d LEFT JOIN c USING (_run_date)
 """
 
-_ = run_date_int

@@ -1,5 +1,11 @@
 """Partitioned table writes that replace only the partitions they carry."""
 
-from visitlens.sinks.tables import EmptyWriteError, SchemaMismatchError, table_exists, write_partitions
+from visitlens.sinks.tables import (
+    SchemaMismatchError,
+    remove_own_folder,
+    table_exists,
+    write_partitions,
+    write_partitions_staged,
+)
 
-__all__ = ["EmptyWriteError", "SchemaMismatchError", "table_exists", "write_partitions"]
+__all__ = ["SchemaMismatchError", "remove_own_folder", "table_exists", "write_partitions", "write_partitions_staged"]

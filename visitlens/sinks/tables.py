@@ -32,10 +32,6 @@ class SchemaMismatchError(ValueError):
     """The frame's columns do not match the table's."""
 
 
-class EmptyWriteError(RuntimeError):
-    """A write carried no rows, so no partition was replaced."""
-
-
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
