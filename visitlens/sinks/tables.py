@@ -18,6 +18,7 @@ partitions in place, and simply running it again completes it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,12 +47,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def write_partitions_staged(df: DataFrame, table: str, staging: str, **kwargs) -> int:
     """``write_partitions`` for a frame that reads the partitions it replaces.
 
-    The frame is first written to ``staging`` (a folder of the caller's own,
-    unique to this write), the partitions are replaced from there, and the
-    staging folder is removed.
+    The frame is first written to a new folder below ``staging``, the
+    partitions are replaced from there, and that folder, made by this call, is
+    removed.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
+    staging = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
     try:
         return write_partitions(spark.read.parquet(staging), table, **kwargs)
     finally:
@@ -83,9 +85,11 @@ def write_partitions(
     observed = Observation(f"rows_written_{table}")
     if not table_exists(spark, table):
         counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        # The default error mode never replaces anything already at ``location``; an aborted
+        # first load leaves the folder empty, so running it again succeeds.
         writer = (
             counted.write.format(fmt)
-            .mode("overwrite")
+            .mode("errorifexists")
             .partitionBy(*partition_by)
             .option("partitionOverwriteMode", "dynamic")
         )

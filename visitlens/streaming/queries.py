@@ -90,7 +90,7 @@ class LatestPerVisitorMerge:
             stored = spark.read.table(self.table).where(F.col(RUN_DATE).isin(*days)).select(*STANDARDISED_COLUMNS)
             merged = latest_per_visitor(stored.unionByName(rows), extra_ties=WHOLE_ROW_TIES)
             # The merge reads the partitions it replaces, so it is staged first.
-            write_partitions_staged(merged, self.table, f"{self.staging}/batch={batch_id}", location=self.location)
+            write_partitions_staged(merged, self.table, f"{self.staging}/batch={batch_id}")
         else:
             write_partitions(latest_per_visitor(rows, extra_ties=WHOLE_ROW_TIES), self.table, location=self.location)
         if self.counts_table is not None:
