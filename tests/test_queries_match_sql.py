@@ -71,6 +71,8 @@ PAIRS = [
     (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     (behaviour.bounce_rate_by_entry_source, behaviour.BOUNCE_RATE_BY_ENTRY_SOURCE_SQL),
     (attribution.visitor_retention_by_first_source, attribution.VISITOR_RETENTION_BY_FIRST_SOURCE_SQL),
+    (attribution.multi_source_visitors, attribution.MULTI_SOURCE_VISITORS_SQL),
+    (attribution.source_switches, attribution.SOURCE_SWITCHES_SQL),
 ]
 
 

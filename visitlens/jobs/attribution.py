@@ -445,4 +445,56 @@ SELECT t._run_date, {LABEL_SQL.replace('referring_domain', 't.referring_domain')
        count(b.distinct_id) / count(*) AS retention
 FROM touch t LEFT JOIN back b ON b.distinct_id = t.distinct_id
 WHERE t.rn = 1 GROUP BY ALL
-"""
\ No newline at end of file
+"""
+
+# ------------------------------------------------------------------ source mixing
+
+def multi_source_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: visitors, how many arrived from more than one traffic source that day, and
+    their share, i.e. how much event-level and visitor-level attribution can differ."""
+    labels = sorted(set(r.label for r in DEFAULT_RULES))
+    bit = F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(1 << i))])
+    rows = with_source(standardised(spark, data_dir).where(F.col("distinct_id").isNotNull()))
+    # A bit per source keeps the per-visitor aggregation hash-based.
+    per_visitor = rows.groupBy(RUN_DATE, "distinct_id").agg(
+        F.bit_or(bit[F.col(LABEL)]).alias("sources")
+    )
+    return per_visitor.groupBy(RUN_DATE).agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.bit_count("sources") > 1).alias("multi_source_visitors"),
+    ).withColumn("share", F.col("multi_source_visitors") / F.col("visitors"))
+
+
+MULTI_SOURCE_VISITORS_SQL = f"""
+WITH v AS (
+  SELECT _run_date, distinct_id, count(DISTINCT {LABEL_SQL}) AS n FROM standardised_web_events
+  WHERE distinct_id IS NOT NULL GROUP BY ALL
+)
+SELECT _run_date, count(*) AS visitors, count(*) FILTER (WHERE n > 1) AS multi_source_visitors,
+       count(*) FILTER (WHERE n > 1) / count(*) AS share
+FROM v GROUP BY _run_date
+"""
+
+
+def source_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, visitors by the source of their latest event that day and the source they had
+    on their previous visit day; first visits have a NULL previous source."""
+    df = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull()).select(
+        RUN_DATE, "distinct_id", "referring_domain", "event_processed_timestamp", "airbyte_emitted_at_timestamp"
+    )
+    kept = with_source(latest_per_visitor(df))
+    # At most one kept row per visitor and day, so each window holds one visitor's visit days.
+    previous = F.lag(LABEL).over(Window.partitionBy("distinct_id").orderBy(RUN_DATE))
+    return count_by(kept.withColumn("previous_source", previous), [RUN_DATE, "previous_source", LABEL], "visitors")
+
+
+SOURCE_SWITCHES_SQL = f"""
+WITH kept AS (
+  SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+  FROM standardised_web_events WHERE distinct_id IS NOT NULL
+), l AS (SELECT _run_date, distinct_id, {LABEL_SQL} AS domain_of_interest FROM kept WHERE rn = 1)
+SELECT _run_date, previous_source, domain_of_interest, count(*) AS visitors FROM (
+  SELECT _run_date, lag(domain_of_interest) OVER (PARTITION BY distinct_id ORDER BY _run_date) AS previous_source,
+         domain_of_interest FROM l)
+GROUP BY ALL
+"""
