@@ -111,3 +111,30 @@ def test_event_time_windows_finalise_before_the_watermark(spark):
               GROUP BY h, l)
         SELECT h, l, n FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 6 * 3600000""")
     assert got == sorted(tuple(r) for r in want)
+
+
+def test_late_files_announce_their_day_once(spark):
+    import datetime as dt
+
+    from visitlens.streaming.queries import days_needing_rerun
+
+    scratch = tempfile.mkdtemp()
+    landing, out, checkpoint = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+
+    def land(day, name, landed):
+        folder = os.path.join(landing, day)
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write('{"_airbyte_emitted_at": "1"}\n')
+        stamp = landed.replace(tzinfo=dt.timezone.utc).timestamp()
+        os.utime(path, (stamp, stamp))
+
+    land("2023/04/01", "on_time.jsonl", dt.datetime(2023, 4, 2, 0, 10))
+    land("2023/04/02", "just_before.jsonl", dt.datetime(2023, 4, 3, 23, 59, 59))
+    land("2023/04/03", "late.jsonl", dt.datetime(2023, 4, 5, 0, 0))
+    days_needing_rerun(landing_stream(spark, landing), out, checkpoint)
+    land("2023/04/03", "later.jsonl", dt.datetime(2023, 4, 7, 8, 0))
+    land("2023/04/01", "late.jsonl", dt.datetime(2023, 4, 4, 1, 0))
+    days_needing_rerun(landing_stream(spark, landing), out, checkpoint)
+    assert sorted(r.load_day for r in spark.read.parquet(out).collect()) == ["2023/04/01", "2023/04/03"]

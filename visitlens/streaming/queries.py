@@ -28,13 +28,31 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> Strea
     return query
 
 
+def days_needing_rerun(
+    lines: DataFrame, output_path: str, checkpoint: str, grace_days: int = 2, available_now: bool = True
+) -> StreamingQuery:
+    """Emit each load day once, as soon as a file lands in its folder on or after 00:00 UTC of
+    the ``grace_days``-th day after the folder's date, so the day can be rerun.
+
+    ``lines`` is a landing stream with ``landed_at`` (the file's modification time).  Days
+    already announced are kept in the checkpointed state and never emitted again.
+    """
+    folder_day = F.unix_date(F.to_date(F.col(LOAD_DAY), "yyyy/MM/dd"))
+    landed_day = F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(86_400))
+    late = lines.where(landed_day >= folder_day + grace_days).select(LOAD_DAY)
+    return _start(late.dropDuplicates([LOAD_DAY]), checkpoint, available_now,
+                  path=output_path, format="parquet", outputMode="append")
+
+
 def ingest_landing(
     lines: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Standardise landing lines as they arrive and append them to ``output_path``, partitioned
     by run date.  The file sink's log commits each batch once, so a restart neither loses nor
     repeats a file, and a late file's rows are appended to its own day."""
-    rows = standardise_by_folder(envelopes_from_lines(lines, keep=(LOAD_DAY,))).select(*STANDARDISED_COLUMNS)
+    rows = standardise_by_folder(envelopes_from_lines(lines.drop("landed_at"), keep=(LOAD_DAY,))).select(
+        *STANDARDISED_COLUMNS
+    )
     return _start(
         rows, checkpoint, available_now,
         path=output_path, format="parquet", outputMode="append", partitionBy=RUN_DATE,

@@ -25,6 +25,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
         F.regexp_extract(file_path, r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+$", 1).alias(LOAD_DAY),
         F.col("_metadata.file_name").alias(FILE_NAME),
         F.col("value").alias(LINE),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
