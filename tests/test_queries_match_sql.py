@@ -73,6 +73,7 @@ PAIRS = [
     (attribution.visitor_retention_by_first_source, attribution.VISITOR_RETENTION_BY_FIRST_SOURCE_SQL),
     (attribution.multi_source_visitors, attribution.MULTI_SOURCE_VISITORS_SQL),
     (attribution.source_switches, attribution.SOURCE_SWITCHES_SQL),
+    (attribution.source_mix_by_browser, attribution.SOURCE_MIX_BY_BROWSER_SQL),
 ]
 
 

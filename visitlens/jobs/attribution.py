@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.dates import run_date_to_date, week_start
+from visitlens.functions.dates import folder_to_run_date, run_date_to_date, week_start
+from visitlens.functions.epoch import lenient_long
 from visitlens.functions.referrer import DEFAULT_RULES, label_sets, matches, rules_from_frame
 from visitlens.jobs.common import (
     CURATED_DAYS_SQL,
     DEFAULT_RUN_DATE,
     LABEL_SQL,
     LATEST_ORDER_SQL,
+    records,
     rules,
     standardised,
 )
+from visitlens.jobs.sql import lenient_long_sql
 from visitlens.operators.dedup import (
     WHOLE_ROW_TIES,
     earliest_event_order,
@@ -498,3 +501,40 @@ SELECT _run_date, previous_source, domain_of_interest, count(*) AS visitors FROM
          domain_of_interest FROM l)
 GROUP BY ALL
 """
+
+
+def source_mix_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources ranked by visitors within each browser family and load day, from the delivered
+    records (the standardised layout does not keep the browser)."""
+    payload = F.col("_airbyte_data")
+    rows = records(spark, data_dir).select(
+        folder_to_run_date(F.col("load_day")).alias(RUN_DATE),
+        payload.getField("distinct_id").alias("distinct_id"),
+        payload.getField("referring_domain").alias("referring_domain"),
+        lenient_long(payload.getField("processed_time")).alias("event_processed_timestamp"),
+        lenient_long(F.col("_airbyte_emitted_at")).alias("airbyte_emitted_at_timestamp"),
+        payload.getField("browser").alias("browser"),
+    )
+    kept = latest_per_visitor(rows, extra_ties=("browser",))
+    counted = count_by(with_source(kept), [RUN_DATE, "browser", LABEL], COUNT)
+    return dense_rank_by(counted, COUNT, within=(RUN_DATE, "browser")).select(RUN_DATE, "browser", LABEL, COUNT, "rank")
+
+
+SOURCE_MIX_BY_BROWSER_SQL = f"""
+WITH r AS (
+  SELECT CAST(replace(load_day, '/', '') AS INT) AS _run_date, _airbyte_data.distinct_id AS distinct_id,
+         _airbyte_data.referring_domain AS referring_domain, _airbyte_data.browser AS browser,
+         {lenient_long_sql('_airbyte_data.processed_time')} AS event_processed_timestamp,
+         {lenient_long_sql('_airbyte_emitted_at')} AS airbyte_emitted_at_timestamp
+  FROM web_event_records
+), kept AS (
+  SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL},
+         browser ASC NULLS LAST) AS rn FROM r
+), counted AS (
+  SELECT _run_date, browser, {LABEL_SQL} AS domain_of_interest, count(*) AS unique_events FROM kept WHERE rn = 1
+  GROUP BY ALL
+)
+SELECT _run_date, browser, domain_of_interest, unique_events,
+       CAST(dense_rank() OVER (PARTITION BY _run_date, browser ORDER BY unique_events DESC) AS INT) AS rank
+FROM counted
+"""

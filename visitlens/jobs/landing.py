@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.dates import day_folder
 from visitlens.functions.epoch import has_fraction, lenient_long
 from visitlens.jobs.common import DEFAULT_RUN_DATE, lines, records
+from visitlens.jobs.sql import lenient_long_sql
 from visitlens.plans.standardise import flatten, standardise
 from visitlens.sources.landing import (
     DECLARED_PAYLOAD_KEYS,
@@ -41,15 +42,6 @@ def day_envelopes(all_lines: DataFrame, run_date, keep: tuple[str, ...] = ()) ->
 
 # ------------------------------------------------------------------ SQL building blocks
 
-# Lenient epoch cast of a text expression, as DuckDB SQL.
-def lenient_long_sql(text: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?[0-9]*(\\.[0-9]*)?\\s*') AND regexp_matches({text}, '[0-9.]') "
-        f"THEN TRY_CAST(regexp_extract({text}, '^\\s*([+-]?)([0-9]*)', 1) || '0' || "
-        f"regexp_extract({text}, '^\\s*([+-]?)([0-9]*)', 2) AS BIGINT) END"
-    )
-
-
 # Envelopes of every readable landing file, one row each, as DuckDB SQL:
 # load_day, file_name, line_no, _airbyte_emitted_at, _airbyte_data (struct or NULL).
 ENVELOPES_SQL = """
