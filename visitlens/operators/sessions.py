@@ -2,16 +2,18 @@
 
 A plain window over each visitor would put every event of a heavy visitor
 (a monitoring bot, say) in one task.  Instead events are cut into
-(visitor, time bucket) groups:
+(visitor, time bucket) groups, and only small summaries cross buckets:
 
-1. inside each bucket, ``lag`` finds the starts that follow a long gap;
-2. a small per-bucket summary (first, last and latest start time) is ordered
-   per visitor to decide whether each bucket's first event starts a session
-   and which session runs into the bucket from earlier ones;
-3. each event takes the latest start at or before it, from its own bucket or
-   carried in, and sessions are aggregated with map-side combining.
+1. inside each bucket, ``lag`` marks the events that follow a long gap and a
+   running count numbers the segments they open;
+2. each segment is aggregated where it lies (first time, last time, events,
+   label at the first time), with no shuffle;
+3. per visitor, segments in time order are stitched into sessions: a bucket's
+   first segment continues the previous segment's session unless the gap
+   between them is long, and sessions are summed from their segments.
 
-No task ever holds more than one bucket of one visitor's events.
+One shuffle moves the events; everything after it works on segments.  No
+task holds more than one bucket of one visitor's events.
 """
 
 from __future__ import annotations
@@ -39,52 +41,57 @@ def sessionize(
 
     A gap of exactly ``gap_ms`` continues the session.  ``entry_source`` is the
     smallest ``label`` among the events at the session's first time.  When
-    every label is one of ``label_values``, labels travel as their position in
-    binary order, so the final aggregation stays a hash aggregation.  With
+    every label is one of ``label_values``, the first time and its label are
+    packed into one long, so every aggregation stays a hash aggregation.  With
     ``distinct_rows``, rows repeated in every column count once; they are
-    removed inside the (key, bucket) partitioning the sessions need anyway,
-    so this costs no extra shuffle.
+    removed inside the (key, bucket) partitioning the sessions need anyway.
     """
-    lab = F.col(label)
-    ordered = None
-    if label_values is not None:
-        ordered = sorted(set(label_values), key=lambda v: v.encode("utf-8"))
-        codes = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])
-        lab = codes[lab]
     bucket = F.floor(F.col(time) / F.lit(bucket_ms))
     if distinct_rows:
         events = events.withColumn("__bucket", bucket).repartition(key, "__bucket").distinct()
         bucket = F.col("__bucket")
+
+    ordered = None
+    lab = F.col(label)
+    if label_values is not None:
+        ordered = sorted(set(label_values), key=lambda v: v.encode("utf-8"))
+        lab = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])[lab]
     ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab"), bucket.alias("b"))
-    in_bucket = Window.partitionBy("k", "b").orderBy("t")
-    ev = ev.withColumn("inner_start", (F.col("t") - F.lag("t").over(in_bucket)) > gap_ms)
 
-    buckets = ev.groupBy("k", "b").agg(
-        F.min("t").alias("first_t"),
-        F.max("t").alias("last_t"),
-        F.max(F.when(F.col("inner_start"), F.col("t"))).alias("last_inner_start"),
+    in_bucket = Window.partitionBy("k", "b").orderBy("t")
+    opens = F.coalesce((F.col("t") - F.lag("t").over(in_bucket)) > gap_ms, F.lit(False))
+    ev = ev.withColumn("opens", opens).withColumn(
+        "seg", F.sum(F.col("opens").cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-    by_bucket = Window.partitionBy("k").orderBy("b")
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("last_t").over(by_bucket)
-    buckets = buckets.withColumn("first_is_start", prev_last.isNull() | ((F.col("first_t") - prev_last) > gap_ms))
-    buckets = buckets.withColumn(
-        "bucket_last_start",
-        F.coalesce(F.col("last_inner_start"), F.when(F.col("first_is_start"), F.col("first_t"))),
-    ).withColumn("carried_start", F.last("bucket_last_start", ignorenulls=True).over(before))
 
-    joined = ev.join(buckets.select("k", "b", "first_t", "first_is_start", "carried_start"), ["k", "b"])
-    is_start = F.coalesce(F.col("inner_start"), F.lit(False)) | (
-        (F.col("t") == F.col("first_t")) & F.col("first_is_start")
-    )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = joined.withColumn(
-        "session_start", F.coalesce(F.max(F.when(is_start, F.col("t"))).over(running), F.col("carried_start"))
+    if ordered is not None:
+        bits = max(1, (len(ordered) - 1).bit_length())
+        # first time and its smallest label code in one long: t * 2^bits + code
+        packed = F.shiftleft(F.col("t"), bits) + F.col("lab")
+        first = F.min(packed).alias("first")
+        first_t = F.shiftright(F.col("first"), bits)
+        first_lab = F.col("first").bitwiseAND(F.lit((1 << bits) - 1))
+    else:
+        first = F.min(F.struct(F.col("t"), F.col("lab"))).alias("first")
+        first_t = F.col("first.t")
+        first_lab = F.col("first.lab")
+    segments = ev.groupBy("k", "b", "seg").agg(
+        first, F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
+    ).select("k", "b", "seg", first_t.alias("first_t"), first_lab.alias("first_lab"), "last_t", "n")
+
+    by_time = Window.partitionBy("k").orderBy("b", "seg")
+    prev_last = F.lag("last_t").over(by_time)
+    starts = (F.col("seg") > 0) | prev_last.isNull() | ((F.col("first_t") - prev_last) > gap_ms)
+    segments = segments.withColumn("starts", starts).withColumn(
+        "session_start",
+        F.last(F.when(F.col("starts"), F.col("first_t")), ignorenulls=True).over(
+            by_time.rowsBetween(Window.unboundedPreceding, 0)
+        ),
     )
-    sessions = joined.groupBy("k", "session_start").agg(
-        F.max("t").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.min(F.when(F.col("t") == F.col("session_start"), F.col("lab"))).alias("entry_source"),
+    sessions = segments.groupBy("k", "session_start").agg(
+        F.max("last_t").alias("session_end"),
+        F.sum("n").cast("bigint").alias("events"),
+        F.min(F.when(F.col("starts"), F.col("first_lab"))).alias("entry_source"),
     )
     entry = F.col("entry_source")
     if ordered is not None:
