@@ -79,7 +79,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     log.info("connected components settled after %d rounds", rounds)
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    component_names = names.select(F.col("id").alias("label"), F.col("name").alias("component"))
+    # One row per component on each side, so this join is small; the node-level frame then
+    # needs a single join on the label.
+    components = sizes.join(names.select(F.col("id").alias("label"), F.col("name").alias("component")), "label")
     node_names = names.select(F.col("id").alias("node"), F.col("name"))
-    named = labels.join(node_names, "node").join(sizes, "label").join(component_names, "label")
+    named = labels.join(node_names, "node").join(components, "label")
     return named.select(F.col("name").alias("node"), "component", "component_size")
