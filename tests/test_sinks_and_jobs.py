@@ -252,3 +252,36 @@ def test_custom_stage_stores_the_visitor_snapshot(spark):
                airbyte_emitted_at_timestamp, {attribution.LABEL_SQL} AS domain_of_interest, _run_date
         FROM ({attribution.DEDUP_LATEST_PER_VISITOR_SQL}) WHERE _run_date = 20230412"""
     assert_same_rows(got, data_dir, want)
+
+
+def test_suite_from_spec_rows(spark):
+    from visitlens.quality.checks import COLUMN_TYPE, VALID_MIN, VALID_VALUES, suite_from_frame
+
+    schema = ("check_id long, suite string, check_name string, check_kind string, column_name string, "
+              "expected_type string, valid_values array<string>, valid_min long")
+    rows = [
+        (5, "s", "mins", "valid_min", "n", None, None, 0),
+        (2, "s", "types", "column_type", "b", "bigint", None, None),
+        (1, "s", "types", "column_type", "a", "string", None, None),
+        (3, "s", "types", "column_type", None, "int", None, None),
+        (4, "s", "allowed", "valid_values", "a", None, ["x", "y"], None),
+        (9, "other", "ignored", "row_count_positive", None, None, None, None),
+    ]
+    suite = suite_from_frame(spark.createDataFrame(rows, schema), "s")
+    assert [c.name for c in suite] == ["types", "allowed", "mins"]
+    assert suite[0].kind == COLUMN_TYPE and suite[0].types == (("a", "string"), ("b", "bigint"))
+    assert suite[1].kind == VALID_VALUES and suite[1].valid_values == ("x", "y")
+    assert suite[2].kind == VALID_MIN and suite[2].valid_min == 0
+    bad = spark.createDataFrame([(1, "s", "odd", "median", "a", None, None, None)], schema)
+    with pytest.raises(ValueError, match="unknown check kind"):
+        suite_from_frame(bad, "s")
+
+
+def test_rule_tables_are_capped(spark):
+    from visitlens.functions.referrer import MAX_RULES, rules_from_frame
+
+    rows = [(i, "big", i, "contains", str(i), "x") for i in range(MAX_RULES + 1)]
+    frame = spark.createDataFrame(rows, "rule_id long, rule_set string, rule_order int, match_kind string, "
+                                        "pattern string, label string")
+    with pytest.raises(ValueError, match="more than"):
+        rules_from_frame(frame)
