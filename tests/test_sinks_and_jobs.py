@@ -285,3 +285,17 @@ def test_rule_tables_are_capped(spark):
                                         "pattern string, label string")
     with pytest.raises(ValueError, match="more than"):
         rules_from_frame(frame)
+
+
+def test_foreign_table_is_rewritten_by_day_too(spark):
+    table = _name()
+    location = tempfile.mkdtemp()
+    # A table created without the dynamic option, as another tool would.
+    _table(spark, _rows(1, 3) + _rows(2, 4)).write.partitionBy("_run_date").option("path", location).saveAsTable(table)
+    spark.conf.set(MODE, "static")
+    try:
+        write_partitions(_table(spark, _rows(2, 1)), table)
+        assert _by_day(spark, table) == {1: 3, 2: 1}
+        assert spark.conf.get(MODE) == "static"
+    finally:
+        spark.conf.unset(MODE)

@@ -4,9 +4,9 @@ The first write creates the table partitioned by ``_run_date`` (and any
 extra partition columns below it) and loads it.  Later writes replace only
 the partitions present in the frame, so rerunning a day is idempotent and
 never touches other days.  The table is created with dynamic partition
-overwrite as a table option, and the session setting is also switched to
-dynamic for the duration of the insert and then restored, so the result does
-not depend on how the caller's session is configured.
+overwrite as a table option, which later inserts honour whatever the session
+says.  For a table created elsewhere without it, the session setting is
+switched to dynamic for the duration of the insert and then restored.
 
 Columns are matched by name, not position: a frame with missing or extra
 columns is rejected instead of being written into the wrong columns.
@@ -98,13 +98,26 @@ def write_partitions(
         writer.saveAsTable(table)
     else:
         counted = _aligned(df, spark, table).observe(observed, F.count(F.lit(1)).alias("rows"))
-        previous = spark.conf.get(_OVERWRITE_MODE, None)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
+        if _overwrites_dynamically(spark, table):
+            # The table's own option applies; the session is not touched, so writes from
+            # several threads of one session cannot interfere.
             counted.write.insertInto(table, overwrite=True)
-        finally:
-            if previous is None:
-                spark.conf.unset(_OVERWRITE_MODE)
-            else:
-                spark.conf.set(_OVERWRITE_MODE, previous)
+        else:
+            previous = spark.conf.get(_OVERWRITE_MODE, None)
+            spark.conf.set(_OVERWRITE_MODE, "dynamic")
+            try:
+                counted.write.insertInto(table, overwrite=True)
+            finally:
+                if previous is None:
+                    spark.conf.unset(_OVERWRITE_MODE)
+                else:
+                    spark.conf.set(_OVERWRITE_MODE, previous)
     return int(observed.get.get("rows", 0))
+
+
+def _overwrites_dynamically(spark: SparkSession, table: str) -> bool:
+    """Whether the table was created with dynamic partition overwrite as a table option."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Storage Properties":
+            return "partitionOverwriteMode=dynamic" in (row["data_type"] or "")
+    return False
