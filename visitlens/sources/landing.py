@@ -70,8 +70,8 @@ def envelopes_from_lines(lines: DataFrame, line_col: str = LINE, keep: tuple[str
     Blank lines give no row; a bad line gives one all-NULL envelope.
     """
     line = F.col(line_col)
-    parsed = parsed_envelopes(line)
-    envelopes = F.when(parsed.isNull(), F.array(F.lit(None).cast(ENVELOPE_SCHEMA))).otherwise(parsed)
+    # coalesce names the parsed array once, so each line is parsed once.
+    envelopes = F.coalesce(parsed_envelopes(line), F.array(F.lit(None).cast(ENVELOPE_SCHEMA)))
     return lines.where(~is_blank(line)).select(*keep, F.inline(envelopes))
 
 
