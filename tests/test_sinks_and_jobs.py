@@ -299,3 +299,18 @@ def test_foreign_table_is_rewritten_by_day_too(spark):
         assert spark.conf.get(MODE) == "static"
     finally:
         spark.conf.unset(MODE)
+
+
+def test_backfill_in_groups_equals_one_pass(spark):
+    from tests.conftest import data_root
+    from visitlens.sources.tables import read_parquet_table
+
+    lines = read_parquet_table(spark, os.path.join(data_root(), "sf0.001"), "raw_event_lines")
+    results = []
+    for per_pass in (None, 7):
+        scratch = tempfile.mkdtemp()
+        config = JobConfig(lines, _name(), _name(), os.path.join(scratch, "s"), os.path.join(scratch, "c"))
+        result = backfill(spark, config, raise_on_failure=False, days_per_pass=per_pass)
+        results.append((result.days, sorted(map(tuple, spark.read.table(config.curated_table).collect())),
+                        spark.read.table(config.standardised_table).count()))
+    assert results[0] == results[1]

@@ -278,20 +278,42 @@ def backfill(
     config: JobConfig,
     days: Sequence[int] | None = None,
     raise_on_failure: bool = True,
+    days_per_pass: int | None = None,
 ) -> BackfillResult:
     """Standardise and curate every landed day (or ``days``), each day replacing only its own
-    partitions.  Failed days are reported together after both tables are written."""
-    run_days, std_rows, std_failures = standardise_days(
-        spark, config.landing, config.standardised_table, config.standardised_location, days
-    )
-    cur_rows, cur_failures = curate_many(
-        spark, config.standardised_table, run_days, config.curated_table, config.curated_location
-    )
+    partitions.  Failed days are reported together after both tables are written.
+
+    With ``days_per_pass``, days are loaded in consecutive groups of that many, each group
+    committed before the next starts, so a failure part way through a long history repeats
+    only the group it stopped in.  Groups replace disjoint partitions, so the result is the
+    same as one pass.
+    """
+    if days_per_pass is None:
+        groups = [days]
+    else:
+        if days is None:
+            all_lines = config.landing
+            all_lines = read_landing_lines(spark, all_lines) if isinstance(all_lines, str) else folder_lines(all_lines)
+            days = landing_days(all_lines)
+        ordered = sorted(days)
+        groups = [ordered[i:i + days_per_pass] for i in range(0, len(ordered), days_per_pass)]
+    run_days: list[int] = []
+    std_rows = cur_rows = 0
     failures: dict[int, list[str]] = {}
-    for source in (std_failures, cur_failures):
-        for day, names in source.items():
-            failures.setdefault(day, []).extend(names)
-    result = BackfillResult(run_days, std_rows, cur_rows, failures)
+    for group in groups:
+        group_days, written, std_failures = standardise_days(
+            spark, config.landing, config.standardised_table, config.standardised_location, group
+        )
+        curated, cur_failures = curate_many(
+            spark, config.standardised_table, group_days, config.curated_table, config.curated_location
+        )
+        run_days += group_days
+        std_rows += written
+        cur_rows += curated
+        for source in (std_failures, cur_failures):
+            for day, names in source.items():
+                failures.setdefault(day, []).extend(names)
+    result = BackfillResult(sorted(run_days), std_rows, cur_rows, failures)
     for day, names in sorted(failures.items()):
         log.warning("backfill: run date %s failed checks %s; its written rows stay", day, names)
     if failures and raise_on_failure:
