@@ -41,17 +41,22 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 DEFAULT_LABELS: tuple[str, ...] = tuple(rule.label for rule in DEFAULT_RULES)
 
 
-def matches(text: Column, rule: Rule) -> Column:
-    """Boolean column: does ``rule`` match ``text``?  NULL text never matches."""
+def _condition(text: Column, rule: Rule) -> Column:
+    """The rule's test; NULL for NULL text, which ``CASE WHEN`` treats as no match."""
     if rule.match_kind == EQUALS:
-        return F.coalesce(text == F.lit(rule.pattern), F.lit(False))
+        return text == F.lit(rule.pattern)
     if rule.match_kind == CONTAINS:
-        return F.coalesce(text.contains(F.lit(rule.pattern)), F.lit(False))
+        return text.contains(F.lit(rule.pattern))
     if rule.match_kind == FALLBACK:
         return F.lit(True)
     raise ValueError(f"unknown match kind {rule.match_kind!r}")
 
 
+def matches(text: Column, rule: Rule) -> Column:
+    """Boolean column: does ``rule`` match ``text``?  NULL text never matches."""
+    return F.coalesce(_condition(text, rule), F.lit(False))
+
+
 def classify(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, default: str | None = None) -> Column:
     """Label of the first matching rule; ``default`` when none matches."""
     expr = None
@@ -59,7 +64,7 @@ def classify(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, default: str |
         if rule.match_kind == FALLBACK:
             label = F.lit(rule.label)
             return label if expr is None else expr.otherwise(label)
-        cond = matches(text, rule)
+        cond = _condition(text, rule)
         expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
     fallback = F.lit(default)
     return fallback if expr is None else expr.otherwise(fallback)
