@@ -314,3 +314,15 @@ def test_backfill_in_groups_equals_one_pass(spark):
         results.append((result.days, sorted(map(tuple, spark.read.table(config.curated_table).collect())),
                         spark.read.table(config.standardised_table).count()))
     assert results[0] == results[1]
+
+
+def test_command_line_exits_non_zero_on_failure(spark):
+    from visitlens.__main__ import main
+
+    root = _landing_root()
+    os.makedirs(os.path.join(root, "2023", "04", "13"))
+    scratch = tempfile.mkdtemp()
+    args = ["--task", "standardise", "--execution-date", "2023-04-13", "--landing", root,
+            "--standardised-table", _name(), "--curated-table", _name(),
+            "--standardised-location", os.path.join(scratch, "s")]
+    assert main(args) == 1

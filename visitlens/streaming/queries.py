@@ -100,7 +100,14 @@ class LatestPerVisitorMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*STANDARDISED_COLUMNS)
+        # The batch is read twice (its run dates, then the merge); keep it instead of re-reading.
+        rows = batch.select(*STANDARDISED_COLUMNS).persist()
+        try:
+            self._merge(spark, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, spark, rows: DataFrame, batch_id: int) -> None:
         days = [r[RUN_DATE] for r in rows.select(RUN_DATE).distinct().collect()]
         if not days:
             return
