@@ -74,6 +74,7 @@ PAIRS = [
     (attribution.multi_source_visitors, attribution.MULTI_SOURCE_VISITORS_SQL),
     (attribution.source_switches, attribution.SOURCE_SWITCHES_SQL),
     (attribution.source_mix_by_browser, attribution.SOURCE_MIX_BY_BROWSER_SQL),
+    (quality.curated_history_gaps, quality.CURATED_HISTORY_GAPS_SQL),
 ]
 
 
@@ -102,3 +103,14 @@ def test_results_ignore_the_session_time_zone(spark, query, sql):
         assert_same_rows(query(spark, data_dir), data_dir, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_history_gaps_on_a_partial_history(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    partial = str(tmp_path)
+    days = spark.read.parquet(os.path.join(source, "standardised_web_events.parquet"))
+    days.where("_run_date IN (20230401, 20230403, 20230430)").write.parquet(
+        os.path.join(partial, "standardised_web_events.parquet"))
+    result = quality.curated_history_gaps(spark, partial)
+    assert result.count() == 27
+    assert_same_rows(result, partial, quality.CURATED_HISTORY_GAPS_SQL)

@@ -198,3 +198,32 @@ SELECT d._run_date, CASE WHEN coalesce(c.n, 0) > 0 THEN 'pass' ELSE 'fail' END A
 FROM d LEFT JOIN c USING (_run_date)
 """
 
+
+
+def curated_history_gaps(spark: SparkSession, data_dir: str, first: int = FIRST_DAY, last: int = LAST_DAY) -> DataFrame:
+    """Run dates of the range whose curated ranking is missing or fails the curated suite, with
+    the failing checks: what a backfilled history still needs."""
+    curated = curate_days(standardised(spark, data_dir))
+    report = evaluate_by_day(curated, CURATED_SUITE, days=run_date_range(spark, first, last))
+    return gate(report, by=[RUN_DATE]).where(F.col("gate") != "pass")
+
+
+CURATED_HISTORY_GAPS_SQL = f"""
+WITH d AS (SELECT CAST(strftime(x, '%Y%m%d') AS INT) AS _run_date
+           FROM range(DATE '2023-04-01', DATE '2023-05-01', INTERVAL 1 DAY) t(x)),
+c AS (SELECT _run_date, count(*) AS n,
+             count(*) FILTER (WHERE domain_of_interest IS NOT NULL
+                              AND domain_of_interest NOT IN ('direct traffic', 'opensea', 'abc', 'other')) AS bad_labels,
+             count(*) FILTER (WHERE unique_events < 0) AS bad_counts,
+             count(*) FILTER (WHERE rank < 0) AS bad_ranks
+      FROM ({CURATED_DAYS_SQL}) GROUP BY 1),
+g AS (
+  SELECT d._run_date, list_sort(list_filter([
+           CASE WHEN coalesce(c.n, 0) = 0 THEN 'curated_not_empty' END,
+           CASE WHEN coalesce(c.bad_labels, 0) > 0 THEN 'curated_label_allowed' END,
+           CASE WHEN coalesce(c.bad_counts, 0) > 0 THEN 'curated_count_min' END,
+           CASE WHEN coalesce(c.bad_ranks, 0) > 0 THEN 'curated_rank_min' END], lambda x: x IS NOT NULL)) AS failed_checks
+  FROM d LEFT JOIN c USING (_run_date)
+)
+SELECT _run_date, 'fail' AS gate, failed_checks FROM g WHERE len(failed_checks) > 0
+"""
