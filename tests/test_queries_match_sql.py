@@ -75,6 +75,7 @@ PAIRS = [
     (attribution.source_switches, attribution.SOURCE_SWITCHES_SQL),
     (attribution.source_mix_by_browser, attribution.SOURCE_MIX_BY_BROWSER_SQL),
     (quality.curated_history_gaps, quality.CURATED_HISTORY_GAPS_SQL),
+    (attribution.referrer_rule_coverage, attribution.REFERRER_RULE_COVERAGE_SQL),
 ]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import folder_to_run_date, run_date_to_date, week_start
 from visitlens.functions.epoch import lenient_long
-from visitlens.functions.referrer import DEFAULT_RULES, label_sets, matches, rules_from_frame
+from visitlens.functions.referrer import DEFAULT_RULES, MAX_RULES, classify, label_sets, matches, rules_from_frame
 from visitlens.jobs.common import (
     CURATED_DAYS_SQL,
     DEFAULT_RUN_DATE,
@@ -538,3 +538,41 @@ SELECT _run_date, browser, domain_of_interest, unique_events,
        CAST(dense_rank() OVER (PARTITION BY _run_date, browser ORDER BY unique_events DESC) AS INT) AS rank
 FROM counted
 """
+
+
+def referrer_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date, rule set and rule: the events whose first matching rule it is, to spot rules
+    that never fire or are shadowed by earlier ones."""
+    rows = rules(spark, data_dir)
+    rule_sets = rules_from_frame(rows)
+    # The same rules, each labelled with its own id, say which rule matched first.
+    ids = rules_from_frame(rows.withColumn("label", F.col("rule_id").cast("string")))
+    text = F.col("referring_domain")
+    fired = F.array(*[
+        F.struct(F.lit(name).alias("rule_set"), classify(text, ids[name]).cast("bigint").alias("rule_id"))
+        for name in sorted(rule_sets)
+    ])
+    events = standardised(spark, data_dir).select(RUN_DATE, F.inline(fired))
+    counted = count_by(events, [RUN_DATE, "rule_set", "rule_id"], "events")
+    labels = rows.select("rule_id", "label")
+    # The rule table is small configuration; the join adds each rule's label to the counts.
+    return counted.join(F.broadcast(labels.limit(MAX_RULES)), "rule_id").select(
+        RUN_DATE, "rule_set", "rule_id", "label", "events"
+    )
+
+
+REFERRER_RULE_COVERAGE_SQL = """
+WITH sets AS (SELECT DISTINCT rule_set FROM referrer_rules),
+fired AS (
+  SELECT s._run_date, sets.rule_set,
+    (SELECT r.rule_id FROM referrer_rules r WHERE r.rule_set = sets.rule_set AND (
+        r.match_kind = 'fallback'
+        OR (r.match_kind = 'equals' AND s.referring_domain = r.pattern)
+        OR (r.match_kind = 'contains' AND contains(s.referring_domain, r.pattern)))
+     ORDER BY r.rule_order LIMIT 1) AS rule_id
+  FROM standardised_web_events s, sets
+)
+SELECT f._run_date, f.rule_set, f.rule_id, r.label, count(*) AS events
+FROM fired f JOIN referrer_rules r USING (rule_id)
+GROUP BY ALL
+"""
