@@ -16,7 +16,7 @@ SLOW = settings(max_examples=15, deadline=None, suppress_health_check=[HealthChe
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
-def lenient_reference(text):
+def lenient_by_rule(text):
     if text is None:
         return None
     match = re.fullmatch(r"[ \t\n\r\f\v]*([+-]?)([0-9]*)(\.[0-9]*)?[ \t\n\r\f\v]*", text)
@@ -32,7 +32,7 @@ def lenient_reference(text):
 def test_lenient_cast_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", lenient_long(F.col("t")).alias("v")).collect()}
-    assert [got[i] for i in range(len(texts))] == [lenient_reference(t) for t in texts]
+    assert [got[i] for i in range(len(texts))] == [lenient_by_rule(t) for t in texts]
 
 
 LABELS = (("$direct", "direct traffic"), ("opensea", "opensea"), ("abc", "abc"))
@@ -47,7 +47,7 @@ def label_of(ref):
     return "other"
 
 
-def curate_reference(rows):
+def curate_by_hand(rows):
     def order(row):
         _, _, ref, _, _, ts, em, _ = row
         # Greatest times first with NULL lowest, then the smallest referrer with NULL last.
@@ -82,10 +82,10 @@ row_strategy = st.tuples(
 
 @SLOW
 @given(st.lists(row_strategy, min_size=1, max_size=40))
-def test_curation_matches_reference(spark, rows):
+def test_curation_matches_plain_python(spark, rows):
     df = spark.createDataFrame(rows, STANDARDISED_SCHEMA)
     got = sorted(tuple(r) for r in curate_days(df).collect())
-    assert got == curate_reference(rows)
+    assert got == curate_by_hand(rows)
 
 
 text_value = st.one_of(st.none(), st.text(alphabet="ab $éЖ\"\\/", max_size=6), st.integers(0, 10 ** 13))
@@ -105,7 +105,7 @@ line = st.one_of(
 )
 
 
-def envelopes_reference(lines):
+def envelopes_by_json_module(lines):
     out = []
     for text in lines:
         if text.strip(" \t\r\n") == "":
@@ -139,4 +139,4 @@ def test_line_parsing_matches_json_module(spark, lines):
     df = spark.createDataFrame([(t,) for t in lines], "line string")
     got = [(r._airbyte_emitted_at, None if r._airbyte_data is None else tuple(r._airbyte_data))
            for r in envelopes_from_lines(df).collect()]
-    assert sorted(got, key=repr) == envelopes_reference(lines)
+    assert sorted(got, key=repr) == envelopes_by_json_module(lines)
