@@ -20,13 +20,20 @@ _SETTING = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; set one only for a local session that has none."""
-    configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(_SETTING, None)
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext handle can only use the configured folder.
+        raise RuntimeError(f"set {_SETTING} to a folder every executor can reach") from None
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="visitlens-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitlens-"))
+    return context.getCheckpointDir()
 
 
 @dataclass(frozen=True)
