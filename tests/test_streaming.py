@@ -138,3 +138,25 @@ def test_late_files_announce_their_day_once(spark):
     land("2023/04/01", "late.jsonl", dt.datetime(2023, 4, 4, 1, 0))
     days_needing_rerun(landing_stream(spark, landing), out, checkpoint)
     assert sorted(r.load_day for r in spark.read.parquet(out).collect()) == ["2023/04/01", "2023/04/03"]
+
+
+def test_hourly_visitor_estimates_close_to_exact(spark):
+    from tests.conftest import data_root
+    from tests.oracle import duckdb_rows
+    from visitlens.jobs import streams
+    from visitlens.jobs.common import LABEL_SQL
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = {(r.hour_start, r.domain_of_interest): (r.events, r.approx_visitors)
+           for r in streams.stream_hourly_visitors_estimate(spark, data_dir).collect()}
+    _, want = duckdb_rows(data_dir, f"""
+        WITH e AS (SELECT event_processed_timestamp AS t, {LABEL_SQL} AS l, distinct_id FROM standardised_web_events
+                   WHERE event_processed_timestamp IS NOT NULL),
+        c AS (SELECT h, l, count(*) AS n, count(DISTINCT distinct_id) AS v
+              FROM (SELECT CAST(floor(t / 3600000) * 3600000 AS BIGINT) AS h, l, distinct_id FROM e) GROUP BY h, l)
+        SELECT h, l, n, v FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 6 * 3600000""")
+    assert set(got) == {(h, l) for h, l, _, _ in want}
+    for h, l, n, v in want:
+        events, estimate = got[(h, l)]
+        assert events == n
+        assert abs(estimate - v) <= max(1.0, 0.05 * v)

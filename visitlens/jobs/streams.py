@@ -11,6 +11,7 @@ from visitlens.schemas import STANDARDISED_COLUMNS
 from visitlens.streaming.queries import (
     LatestPerVisitorMerge,
     hourly_source_windows,
+    hourly_visitor_estimates,
     latest_per_visitor_stream,
     unique_records,
 )
@@ -59,3 +60,11 @@ def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                           ws.path("checkpoint"))
     return spark.read.parquet(ws.path("windows"))
 
+
+
+def stream_hourly_visitors_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finalised hourly event-time windows per source with events and estimated distinct visitors."""
+    ws = new_workspace(spark, "stream_visitor_estimates")
+    hourly_visitor_estimates(parquet_table_stream(spark, data_dir, STANDARDISED), ws.path("windows"),
+                             ws.path("checkpoint"))
+    return spark.read.parquet(ws.path("windows"))

@@ -137,6 +137,30 @@ def latest_per_visitor_stream(
     return query
 
 
+def hourly_visitor_estimates(
+    rows: DataFrame, output_path: str, checkpoint: str, lateness: str = "6 hours", rsd: float = 0.01,
+    rules: Sequence[Rule] = DEFAULT_RULES, available_now: bool = True,
+) -> StreamingQuery:
+    """Per hourly event-time window and source: events and an estimate of distinct visitors.
+
+    The estimate is a HyperLogLog++ sketch in the streaming state, so memory per window stays
+    bounded however many visitors arrive; windows are written once the watermark passes them.
+    """
+    timed = rows.where(F.col("event_processed_timestamp").isNotNull()).select(
+        F.timestamp_millis("event_processed_timestamp").alias("event_time"),
+        classify(F.col("referring_domain"), rules).alias(LABEL),
+        "distinct_id",
+    )
+    counted = (
+        timed.withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 hour"), LABEL)
+        .agg(F.count(F.lit(1)).alias("events"),
+             F.approx_count_distinct("distinct_id", rsd).cast("double").alias("approx_visitors"))
+        .select(F.unix_millis(F.col("window.start")).alias("hour_start"), LABEL, "events", "approx_visitors")
+    )
+    return _start(counted, checkpoint, available_now, path=output_path, format="parquet", outputMode="append")
+
+
 def hourly_source_windows(
     rows: DataFrame, output_path: str, checkpoint: str, lateness: str = "6 hours",
     rules: Sequence[Rule] = DEFAULT_RULES, available_now: bool = True,
