@@ -95,3 +95,10 @@ def test_coded_labels_give_the_same_sessions(spark, events, gap):
     df = spark.createDataFrame(events, "k string, t long, lab string")
     coded = sessionize(df, "k", "t", "lab", gap_ms=gap, bucket_ms=25, label_values=["z", "y", "x"])
     assert sorted(tuple(r) for r in coded.collect()) == brute_sessions(events, gap)
+
+
+def test_nodes_without_edges_are_their_own_clusters(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", None)], "x string, y string")
+    nodes = spark.createDataFrame([("c",), ("a",), (None,)], "n string")
+    got = sorted(tuple(r) for r in connected_components(edges, "x", "y", nodes=nodes).collect())
+    assert got == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]

@@ -47,12 +47,10 @@ GROUP BY distinct_id, sid
 def identity_stitch_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids and device ids seen on the same row, linked into identity clusters."""
     df = standardised(spark, data_dir)
-    ids = df.select(F.col("distinct_id").alias("a"), F.col("distinct_id").alias("b"))
-    devices = df.select(F.col("device_id").alias("a"), F.col("device_id").alias("b"))
     links = df.select(F.col("distinct_id").alias("a"), F.col("device_id").alias("b"))
-    # Every id links to itself so that ids seen without a device still appear as nodes.
-    edges = ids.union(devices).union(links)
-    clusters = connected_components(edges, "a", "b")
+    # Ids seen without a partner on any row are clusters of their own.
+    nodes = df.select(F.col("distinct_id").alias("node")).union(df.select(F.col("device_id").alias("node")))
+    clusters = connected_components(links, "a", "b", nodes=nodes)
     return clusters.select(
         F.col("node").alias("identity"), F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"),

@@ -28,20 +28,26 @@ from visitlens.plans.workspace import shared_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    edges: DataFrame, src: str, dst: str, nodes: DataFrame | None = None, max_rounds: int = 100
+) -> DataFrame:
     """Columns node, component (the smallest node of its component), component_size.
 
     ``edges`` holds node values in ``src`` and ``dst``; a row with a NULL end is ignored.
-    Nodes compare in binary string order.
+    ``nodes`` (one column) adds nodes that may have no edge.  Nodes compare in binary
+    string order.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
+    endpoints = pairs.select(F.col("a").alias("name")).union(pairs.select(F.col("b").alias("name")))
+    if nodes is not None:
+        extra = nodes.select(F.col(nodes.columns[0]).alias("name"))
+        endpoints = endpoints.union(extra.where(F.col("name").isNotNull()))
     names = (
-        pairs.select(F.col("a").alias("name"))
-        .union(pairs.select(F.col("b").alias("name")))
+        endpoints
         .distinct()
         .orderBy("name")
         .withColumn("id", F.monotonically_increasing_id())
