@@ -102,12 +102,13 @@ SELECT _run_date, domain_of_interest, position, current_url, events FROM r WHERE
 def hot_visitor_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The visitors with the most events each day and their share of the day's rows."""
     df = standardised(spark, data_dir).select(RUN_DATE, "distinct_id")
-    per_visitor = df.groupBy(RUN_DATE, "distinct_id").agg(F.count(F.lit(1)).alias("events"))
-    totals = per_visitor.groupBy(RUN_DATE).agg(F.sum("events").alias("day_rows"))
-    top = top_k(
-        per_visitor.where(F.col("distinct_id").isNotNull()), [RUN_DATE],
-        [F.col("events").desc(), F.col("distinct_id").asc()], k,
+    # Day totals straight from the scan: map-side combining leaves one row per day and task,
+    # so only the per-visitor counts shuffle event-scale data.
+    totals = df.groupBy(RUN_DATE).agg(F.count(F.lit(1)).alias("day_rows"))
+    per_visitor = df.where(F.col("distinct_id").isNotNull()).groupBy(RUN_DATE, "distinct_id").agg(
+        F.count(F.lit(1)).alias("events")
     )
+    top = top_k(per_visitor, [RUN_DATE], [F.col("events").desc(), F.col("distinct_id").asc()], k)
     # Both sides are aggregates: at most k rows and one row per day.
     joined = top.join(totals, RUN_DATE)
     return joined.select(
