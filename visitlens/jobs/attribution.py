@@ -150,15 +150,15 @@ FROM ({CURATED_DAYS_SQL})
 def rank_change_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's source ranks next to the previous calendar day's."""
     day = curate_days(standardised(spark, data_dir)).select(RUN_DATE, LABEL, "rank")
-    # The ranking is aggregated (a few rows per day), so this self-join is small.
-    previous = day.select(
-        F.date_format(F.date_add(run_date_to_date(F.col(RUN_DATE)), 1), "yyyyMMdd").cast("int").alias(RUN_DATE),
-        F.col(LABEL),
-        F.col("rank").alias("prev_rank"),
-    )
-    joined = day.join(previous, [RUN_DATE, LABEL], "left")
-    return joined.select(
-        RUN_DATE, LABEL, "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change")
+    # The ranking is aggregated (a few rows per day), so a window over each source's days is
+    # small; the previous row counts only when it is the previous calendar day.
+    by_day = Window.partitionBy(LABEL).orderBy(RUN_DATE)
+    date = run_date_to_date(F.col(RUN_DATE))
+    previous_day = F.lag(date).over(by_day)
+    prev_rank = F.when(previous_day == F.date_sub(date, 1), F.lag("rank").over(by_day))
+    return day.select(
+        RUN_DATE, LABEL, "rank", prev_rank.alias("prev_rank"),
+        (prev_rank - F.col("rank")).cast("int").alias("rank_change"),
     )
 
 
