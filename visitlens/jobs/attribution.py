@@ -403,29 +403,22 @@ RETENTION_DAYS = 7
 def visitor_retention_by_first_source(spark: SparkSession, data_dir: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Visitors first seen on each run date, by the source of their first event that day, and how
     many of them come back on a later run date within ``days`` days."""
-    df = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull())
-    # One row per (visitor, run date): everything below joins aggregated rows only.
-    seen = df.select("distinct_id", RUN_DATE).distinct().withColumn("day", run_date_to_date(F.col(RUN_DATE)))
-    first = seen.groupBy("distinct_id").agg(F.min("day").alias("first_day"))
-    back = (
-        seen.join(first, "distinct_id")
-        .where((F.col("day") > F.col("first_day")) & (F.datediff("day", "first_day") <= days))
-        .select("distinct_id")
-        .distinct()
-        .withColumn("returned", F.lit(True))
-    )
-    firsts = first.select("distinct_id", F.date_format("first_day", "yyyyMMdd").cast("int").alias(RUN_DATE))
-    touch = first_per_key(
-        df.join(firsts, ["distinct_id", RUN_DATE], "left_semi").select(
-            RUN_DATE, "distinct_id", "referring_domain", "event_processed_timestamp", "airbyte_emitted_at_timestamp"
-        ),
-        [RUN_DATE, "distinct_id"],
-        earliest_event_order(),
+    df = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull()).select(
+        RUN_DATE, "distinct_id", "referring_domain", "event_processed_timestamp", "airbyte_emitted_at_timestamp"
     )
-    cohort = with_source(touch, name="first_source").join(back, "distinct_id", "left")
+    # One first-touch row per visitor and day: the only shuffle of event rows.
+    touches = with_source(first_per_key(df, [RUN_DATE, "distinct_id"], earliest_event_order()), name="first_source")
+    # A visitor's visit days in order: the first is the cohort day, the next says whether they came back.
+    visits = Window.partitionBy("distinct_id").orderBy(RUN_DATE)
+    day = run_date_to_date(F.col(RUN_DATE))
+    cohort = touches.select(
+        RUN_DATE, "first_source",
+        F.row_number().over(visits).alias("visit"),
+        (F.datediff(F.lead(day).over(visits), day) <= days).alias("returned"),
+    ).where(F.col("visit") == 1)
     return cohort.groupBy(RUN_DATE, "first_source").agg(
         F.count(F.lit(1)).alias("new_visitors"),
-        F.count_if(F.col("returned").isNotNull()).alias("returned_visitors"),
+        F.count_if(F.coalesce(F.col("returned"), F.lit(False))).alias("returned_visitors"),
     ).withColumn("retention", F.col("returned_visitors") / F.col("new_visitors"))
 
 
