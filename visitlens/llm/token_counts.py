@@ -29,6 +29,9 @@ TOKEN_LIMIT = 512
 #: Tokens of distinct pieces that a worker keeps before it starts its memory anew.
 REMEMBERED_TOKENS = 6_000_000
 
+#: Pieces handed to the tokenizer as one text; it is fastest on short ones.
+_JOINED = 64
+
 _MAY_BE_SPACE = _IS_SPACE.copy()
 _MAY_BE_SPACE[0x1C:0x20] = True
 _SPACE_LEADS = np.zeros(256, dtype=bool)
@@ -109,8 +112,8 @@ class PieceEncoder:
         parts, order = [], []
         buffer = data.tobytes()
         # Pieces that open with white space keep their tokens when they follow one another.
-        for k in range(0, len(joined), 4096):
-            some = joined[k:k + 4096]
+        for k in range(0, len(joined), _JOINED):
+            some = joined[k:k + _JOINED]
             text = b"".join([buffer[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])
             parts.append(text.decode("utf-8", "replace"))
             order.append(some)
