@@ -1,8 +1,10 @@
 """Sessions and identity clusters against brute-force Python on random small inputs."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from visitlens.operators.components import connected_components
 from visitlens.operators.sessions import sessionize
@@ -81,12 +83,17 @@ def test_components_match_union_find(spark, edges):
     assert got == brute_components(edges)
 
 
-def test_long_chain_settles(spark):
-    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(120)]
-    df = spark.createDataFrame(edges, "a string, b string")
-    got = connected_components(df, "a", "b")
-    assert got.select("component").distinct().collect()[0][0] == "n000"
-    assert got.where(F.col("component_size") != 121).count() == 0
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_long_chains_settle(spark, order):
+    numbers = list(range(1001))
+    if order == "descending":
+        # The smallest name sits at one end and the rest fall away from it.
+        numbers[1:] = numbers[:0:-1]
+    elif order == "shuffled":
+        random.Random(4).shuffle(numbers)
+    edges = [(f"n{a:04d}", f"n{b:04d}") for a, b in zip(numbers, numbers[1:])]
+    got = connected_components(spark.createDataFrame(edges, "a string, b string"), "a", "b")
+    assert got.groupBy("component", "component_size").count().collect() == [("n0000", 1001, 1001)]
 
 
 @SLOW

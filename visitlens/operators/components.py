@@ -7,13 +7,16 @@ only joins on longs.  Every node's label starts as its own id and is lowered
 round by round:
 
 * propagate: a node takes the smallest label among itself and its neighbours;
+* hook: the node that a label names takes the smallest label next to any node
+  that carries it, so whole clusters merge and not only their rims;
 * jump: a node takes its label's label, which halves the distance to the
   component's smallest node.
 
-Each round is a pair of joins and aggregations on long columns, and its
-result is checkpointed to the shared folder, which keeps lineage short and
-lets a lost executor recompute only the current round.  The loop ends when
-no label changes, an action that returns one number.
+Together these settle a chain of any order in a number of rounds that grows with
+the logarithm of its length.  Each round's result is checkpointed to the shared
+folder, which keeps lineage short and lets a lost executor recompute only the
+current round.  The loop ends when no label changes, an action that returns one
+number.
 """
 
 from __future__ import annotations
@@ -28,8 +31,39 @@ from visitlens.plans.workspace import shared_dir
 log = logging.getLogger(__name__)
 
 
+def smallest_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Columns node, label: the smallest node each node is linked with, directly or through others.
+
+    ``links`` has the long columns src and dst, in one direction or both, and
+    ``nodes`` the long column node with every end of a link once.
+    """
+    shared_dir(links.sparkSession)
+    graph = links.union(links.select("dst", "src")).where("src != dst").distinct().checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label"))
+    rounds, changed = 0, 1
+    while changed:
+        rounds += 1
+        near = labels.select(F.col("node").alias("src"), F.col("label").alias("near"))
+        own = labels.select(F.col("node").alias("dst"), F.col("label").alias("own"))
+        offers = graph.join(near, "src").join(own, "dst").where("near < own")
+        offered = offers.select(F.explode(F.array("dst", "own")).alias("node"), F.col("near").alias("label"))
+        spread = (
+            labels.withColumn("before", F.col("label"))
+            .unionByName(offered.withColumn("before", F.lit(None).cast("long")))
+            .groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
+        )
+        target = spread.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
+        settled = spread.join(target, "label", "left").select(
+            "node", F.least("label", F.coalesce("jumped", "label")).alias("label"), "before"
+        ).checkpoint()
+        changed = settled.where("label != before").limit(1).count()
+        labels = settled.select("node", "label")
+    log.info("connected components settled after %d rounds", rounds)
+    return labels
+
+
 def connected_components(
-    edges: DataFrame, src: str, dst: str, nodes: DataFrame | None = None, max_rounds: int = 100
+    edges: DataFrame, src: str, dst: str, nodes: DataFrame | None = None
 ) -> DataFrame:
     """Columns node, component (the smallest node of its component), component_size.
 
@@ -37,8 +71,7 @@ def connected_components(
     ``nodes`` (one column) adds nodes that may have no edge.  Nodes compare in binary
     string order.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
+    shared_dir(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
@@ -56,34 +89,10 @@ def connected_components(
     ids_a = names.select(F.col("name").alias("a"), F.col("id").alias("ia"))
     ids_b = names.select(F.col("name").alias("b"), F.col("id").alias("ib"))
     linked = pairs.distinct().join(ids_a, "a").join(ids_b, "b").where(F.col("ia") != F.col("ib"))
-    graph = (
-        linked.select(F.col("ia").alias("src"), F.col("ib").alias("dst"))
-        .union(linked.select(F.col("ib").alias("src"), F.col("ia").alias("dst")))
-        .distinct()
-        .checkpoint()
+    labels = smallest_labels(
+        linked.select(F.col("ia").alias("src"), F.col("ib").alias("dst")), names.select(F.col("id").alias("node"))
     )
 
-    labels = names.select(F.col("id").alias("node"), F.col("id").alias("label"))
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        offered = graph.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("long").alias("before")
-        )
-        own = labels.select("node", "label", F.col("label").alias("before"))
-        spread = own.union(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
-        target = spread.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
-        jumped = spread.join(target, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"), "before"
-        )
-        settled = jumped.checkpoint()
-        changed = settled.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = settled.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    log.info("connected components settled after %d rounds", rounds)
-
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     # One row per component on each side, so this join is small; the node-level frame then
     # needs a single join on the label.
