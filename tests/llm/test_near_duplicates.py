@@ -6,7 +6,7 @@ from collections import Counter
 
 from tests.llm.conftest import frame, sentence
 from visitlens.llm import near_duplicates
-from visitlens.llm.near_duplicates import duplicate_groups
+from visitlens.llm.near_duplicates import duplicate_groups, one_of_each_group
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -44,6 +44,17 @@ def check(docs):
 def test_odd_rows(odd_docs, no_docs):
     check(odd_docs)
     assert duplicate_groups(no_docs).count() == 0
+    assert one_of_each_group(no_docs).count() == 0
+
+
+def test_one_of_each_group_stays(odd_docs):
+    groups = plain([(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()])
+    left = one_of_each_group(odd_docs)
+    assert left.columns == odd_docs.columns
+    got = Counter(r.doc_id for r in left.collect())
+    # Ids that name their own group stay; the text without an id has no partner.
+    expected = {doc_id for doc_id, _, group in groups if doc_id == group}
+    assert set(got) == expected | {None} and max(got.values()) == got[4] == 2
 
 
 def test_chains_and_groups_across_blocks(spark, monkeypatch):

@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.blocks import (BLOCK, BUCKET, answered, answers_for, bucket_bits, in_blocks, joined, lists_of,
@@ -71,8 +71,8 @@ def _by_step(table: pa.Table, step: int) -> pa.Table:
 def candidate_sets(docs: DataFrame, threshold: int) -> DataFrame:
     """One row for each document, with the columns of the sets that may have partners.
 
-    Columns: doc_id, size, node (the name of the set), and for one document of
-    each set that may have a partner: score (how common its shingles are),
+    Columns: doc_id, text_key, size, node (the name of the set), and for one
+    document of each set that may have a partner: score (how common its shingles are),
     shared (its shingles that other sets hold, as bytes) and columns (those in
     which it must meet a partner).
     """
@@ -128,7 +128,7 @@ def candidate_sets(docs: DataFrame, threshold: int) -> DataFrame:
             shared[docs_of[i]] = names[a:b][common[a:b] > 0].tobytes()
             columns[docs_of[i]] = signed[a:b][needed[a:b]]
         return pa.table({
-            "doc_id": block["doc_id"], "size": np.diff(sets.bounds), "node": sets.sets.view(np.int64),
+            "doc_id": block["doc_id"], "text_key": block["text_key"], "size": np.diff(sets.bounds), "node": sets.sets.view(np.int64),
             "score": pa.array(scores, pa.float64()), "shared": pa.array(shared, pa.binary()),
             "columns": pa.array(columns, pa.list_(pa.int64())),
         })
@@ -139,7 +139,7 @@ def candidate_sets(docs: DataFrame, threshold: int) -> DataFrame:
         ask_shingles, f"{lists}, more0 binary"), commonness)
     replies = copies.withColumn("step", F.lit(1)).unionByName(common.withColumn("step", F.lit(2)))
     return blocks.groupBy(BLOCK).cogroup(replies.groupBy(BLOCK)).applyInArrow(
-        finish, "doc_id bigint, size bigint, node bigint, score double, shared binary, columns array<bigint>")
+        finish, "doc_id bigint, text_key bigint, size bigint, node bigint, score double, shared binary, columns array<bigint>")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -248,6 +248,22 @@ def similarity_links(candidates: DataFrame, threshold: int) -> DataFrame:
     return smallest_labels(links.union(product(left, right)), candidates.select("node"))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: int) -> DataFrame:
+    """doc_id, text_key, size and group of every document; no group for one without shingles."""
+    spark = docs.sparkSession
+    text = F.col(text_col).cast("string")
+    chosen = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"),
+                         F.xxhash64(text).alias("text_key"))
+    # Written once, since every later step reads some of its columns.
+    path = new_workspace(spark, "near_duplicates").path("sets")
+    candidate_sets(chosen, threshold).write.parquet(path)
+    sets = spark.read.parquet(path)
+    labels = similarity_links(sets.where("shared IS NOT NULL"), threshold)
+    own = F.when(F.col("size") > 0, F.coalesce("label", "node"))
+    return sets.select("doc_id", "text_key", "size", "node").join(labels, "node", "left").select(
+        "doc_id", "text_key", "size", own.alias("group"))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: int = THRESHOLD) -> DataFrame:
     """The group of near duplicates of every document.
@@ -260,18 +276,31 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     in it.  Rows that share an id are separate documents; other columns are
     ignored.
     """
-    spark = docs.sparkSession
-    chosen = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    # Written once, since every later step reads some of its columns.
-    path = new_workspace(spark, "near_duplicates").path("sets")
-    candidate_sets(chosen, threshold).write.parquet(path)
-    sets = spark.read.parquet(path)
-    labels = similarity_links(sets.where("shared IS NOT NULL"), threshold)
-    filled = sets.where("size > 0").select("doc_id", "size", "node")
-    labelled = filled.join(labels, "node", "left").withColumn("group", F.coalesce("label", "node"))
-    firsts = labelled.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    empty = sets.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return labelled.join(firsts, "group").select("doc_id", F.col("size").alias("n_shingles"), "component_id").union(empty)
+    rows = _grouped(docs, id_col, text_col, threshold)
+    firsts = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
+    return rows.join(firsts, "group", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"),
+        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      threshold: int = THRESHOLD) -> DataFrame:
+    """The documents, all columns, without near duplicates: the one with the smallest id stays.
+
+    Documents without words all stay.
+    """
+    rows = _grouped(docs, id_col, text_col, threshold)
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    firsts = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(key).alias("k")).select(
+        F.col("k.doc_id").alias("__id"), F.col("k.text_key").alias("__key"), F.lit(True).alias("__grouped"))
+    empty = rows.where("group IS NULL").select("doc_id", "text_key", F.lit(False)).distinct()
+    kept = firsts.union(empty)
+    row_id, row_key = F.col(id_col).cast("bigint"), F.xxhash64(F.col(text_col).cast("string"))
+    same = docs.withColumns({"__row_id": row_id, "__row_key": row_key}).join(
+        kept, F.col("__row_id").eqNullSafe(F.col("__id")) & (F.col("__row_key") == F.col("__key")))
+    # A row delivered twice is a copy like any other.
+    turn = F.row_number().over(Window.partitionBy("__row_id", "__row_key").orderBy("__row_id"))
+    return same.withColumn("__turn", turn).where("__turn = 1 OR NOT __grouped").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
