@@ -114,3 +114,35 @@ def test_files_read_the_same_as_line_tables(spark):
     assert sorted(map(repr, from_files.collect())) == sorted(map(repr, from_table.collect()))
     # Spark's own JSON reader gives the same envelope count for the folder.
     assert read_raw_day(spark, root, 20230412).count() == from_table.count()
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ["1681304876983.0", "1e3", "-8.50", "7", "0.10E+2"]
+    lines = ['{"_airbyte_emitted_at": %s, "_airbyte_data": {"processed_time": %s, "current_url": "a\\"1.5 %s"}}'
+             % (x, x, "y" * 50_000) for x in texts]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [(r._airbyte_emitted_at, r._airbyte_data.processed_time, r._airbyte_data.current_url[:5])
+           for r in envelopes_from_lines(df).collect()]
+    assert got == [(x, x, 'a"1.5') for x in texts]
+    # Spark's reader of JSON files gives the same.
+    root = tempfile.mkdtemp(prefix="numbers-")
+    os.makedirs(os.path.join(root, "2023", "04", "12"))
+    with open(os.path.join(root, "2023", "04", "12", "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines))
+    assert [r._airbyte_data.processed_time for r in read_raw_day(spark, root, 20230412).collect()] == texts
+
+
+def test_invalid_json_is_bad(spark):
+    good = '{"_airbyte_data": {"distinct_id": "v"}}'
+    bad = [good + " x", good + "}", good + "," + good, "{'_airbyte_data': {'distinct_id': 'v'}}", good[:-1],
+           '{"_airbyte_data": {"distinct_id": "a\tb"}}', "[" + good, "12", '"text"']
+    df = spark.createDataFrame([(x,) for x in [good, *bad]], "line string")
+    got = [r.s for r in df.select(line_status(F.col("line"), F.lit("f")).alias("s")).collect()]
+    assert got == ["object"] + ["bad"] * len(bad)
+    assert [r._airbyte_data is not None for r in envelopes_from_lines(df).collect()] == [True] + [False] * len(bad)
+
+
+def test_text_that_looks_like_an_object_is_text(spark):
+    df = spark.createDataFrame([('["{\\"a\\": 1}"]',), ('{"_airbyte_data": "{\\"a\\": 1}"}',)], "line string")
+    held = df.select(F.explode(object_texts(F.col("line"))).alias("e"))
+    assert held.count() == 1 and held.select(payload_keys(F.col("e")).alias("k")).first().k is None

@@ -4,8 +4,8 @@ The extract tool drops files into one folder per load day, ``<root>/yyyy/MM/dd``
 A file whose name starts with ``_`` or ``.`` is still being written and is
 never read.  Lines are parsed the way Spark's JSON reader parses JSON-lines
 files: a blank line gives nothing, an object gives one envelope, an array of
-objects gives one envelope per element, and anything unreadable gives one
-all-NULL envelope.  Keys are case-sensitive, unknown keys are ignored and a
+objects gives one envelope per element, and anything that is not valid JSON
+gives one all-NULL envelope.  Numbers keep the text they were written with.  Keys are case-sensitive, unknown keys are ignored and a
 payload that is not an object gives NULL payload fields.
 
 Lines can come from files (``read_landing_lines``) or from a table of lines
@@ -44,9 +44,34 @@ def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
-def is_json_container(line: Column) -> Column:
-    """The whole line is valid JSON with an object or an array at top level."""
-    return F.json_object_keys(line).isNotNull() | F.json_array_length(line).isNotNull()
+# A JSON string: no raw control characters, and a backslash takes the next character with it.
+_STRING = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+
+
+def json_type(line: Column) -> Column:
+    """object, array or other for a line that is one valid JSON value, else NULL.
+
+    Each test alone lets something through: text after the value, brackets
+    that close nothing, and single quotes or raw control characters in strings.
+    """
+    strict = ~F.regexp_replace(line, _STRING, "").rlike("[\"']")
+    valid = (
+        (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"x":'), line, F.lit("}"))).isNotNull()
+        & F.when(line.rlike(r"['\x00-\x1F]"), strict).otherwise(True)
+    )
+    opening = F.substring(F.ltrim(F.translate(line, "\t\r\n", "   ")), 1, 1)
+    kind = F.when(opening == "{", "object").when(opening == "[", "array").otherwise("other")
+    return F.when(valid, kind)
+
+
+# Everything up to a bare number, skipping strings whole; then the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
+def numbers_as_text(line: Column) -> Column:
+    """The line with bare numbers in quotes, since ``from_json`` would write decimals anew."""
+    return F.when(line.rlike("[0-9][.eE]"), F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')).otherwise(line)
 
 
 def parsed_envelopes(line: Column) -> Column:
@@ -56,7 +81,7 @@ def parsed_envelopes(line: Column) -> Column:
     object nor an array of objects.  The validity test comes first because
     ``from_json`` keeps the fields it read before a truncation.
     """
-    return F.when(is_json_container(line), F.from_json(line, _ENVELOPES))
+    return F.when(json_type(line).isin("object", "array"), F.from_json(numbers_as_text(line), _ENVELOPES))
 
 
 def is_bad_line(line: Column) -> Column:
@@ -119,26 +144,25 @@ def line_status(line: Column, file_name: Column) -> Column:
     return (
         F.when(~readable_file(file_name), F.lit("skipped"))
         .when(is_blank(line), F.lit("blank"))
-        .when(F.json_object_keys(line).isNotNull(), F.lit("object"))
-        .when(F.json_array_length(line).isNotNull(), F.lit("array"))
-        .otherwise(F.lit("bad"))
+        .otherwise(F.when(json_type(line).isin("object", "array"), json_type(line)).otherwise("bad"))
     )
 
 
-def _is_object_text(text: Column) -> Column:
-    return text.startswith("{") & F.json_object_keys(text).isNotNull()
+def _texts_marked(line: Column) -> Column:
+    """Valid JSON in which no string value begins with a brace, so that a brace tells an object."""
+    return F.regexp_replace(line, r'(?<!\\)"\s*\{', '"~{')
 
 
 def object_texts(line: Column) -> Column:
-    """JSON text of every object the line holds: itself, or its object elements."""
-    elements = F.from_json(line, T.ArrayType(T.StringType()))
-    objects = F.filter(elements, _is_object_text)
-    return F.when(F.json_object_keys(line).isNotNull(), F.array(line)).otherwise(F.coalesce(objects, F.array()))
+    """JSON text of every object the line holds: itself, or its elements that are objects."""
+    marked, kind = _texts_marked(line), json_type(line)
+    elements = F.filter(F.from_json(marked, T.ArrayType(T.StringType())), lambda x: x.startswith("{"))
+    return F.when(kind == "object", F.array(marked)).when(kind == "array", elements).otherwise(F.array())
 
 
 def payload_keys(envelope_text: Column) -> Column:
     """Distinct keys of the envelope's ``_airbyte_data`` object, unescaped; NULL when not an object."""
-    payload = F.get_json_object(envelope_text, "$._airbyte_data")
+    payload = F.get_json_object(_texts_marked(envelope_text), "$._airbyte_data")
     return F.array_distinct(F.when(payload.startswith("{"), F.json_object_keys(payload)))
 
 
