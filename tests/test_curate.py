@@ -26,9 +26,10 @@ def _ranked(df):
 
 
 def test_standardise_one_envelope(spark):
-    env = [("1681304876983", ("v3", "v3", "abc.com", "/item/40", "iPhone", "1681304876983"))]
+    env = [("1681293605000.0", ("tomo", "device-9", "opensea.example", "/chairs", "Tablet", "1681293600000"))]
     out = standardise(spark.createDataFrame(env, ENVELOPE_SCHEMA), "2023-04-12").collect()
-    assert [tuple(r) for r in out] == [("v3", "v3", "abc.com", "/item/40", "iPhone", 1681304876983, 1681304876983, DAY)]
+    assert [tuple(r) for r in out] == [
+        ("tomo", "device-9", "opensea.example", "/chairs", "Tablet", 1681293600000, 1681293605000, DAY)]
 
 
 def test_standardise_keeps_every_row_and_null_payload(spark):
@@ -45,16 +46,17 @@ def test_standardise_keeps_every_row_and_null_payload(spark):
                     "_airbyte_emitted_at"]
 
 
-def test_curate_eight_events(spark):
+def test_curate_ranks_ties_for_first_place(spark):
+    # Two visitors end on a marketplace and two come directly; one ends on a news site.
     rows = [
-        ("1", "abc.com", 1681304876983), ("1", "abc.com", 1681304876983), ("2", "opensea.io", 1681304876984),
-        ("3", "$direct", 1681304876985), ("4", "abc.com", 1681304876986), ("5", "opensea.io", 1681304876987),
-        ("6", "abc.com", 1681304876989), ("7", "other.com", 1681304876992),
+        ("mira", "news.example", 100), ("mira", "shop.opensea.example", 900), ("tomo", "opensea.example", 450),
+        ("zoe", "$direct", 300), ("zoe", "news.example", 200), ("ivo", "$direct", 700),
+        ("lena", "$direct", 10), ("lena", "opensea.example", 20), ("lena", "news.example", 30),
     ]
     out = curate(_standardised(spark, rows), "2023-04-12")
-    assert _ranked(out) == {"abc": (3, 1), "opensea": (2, 2), "direct traffic": (1, 3), "other": (1, 3)}
-    assert [r._run_date for r in out.collect()] == [DAY] * 4
-    assert [r["rank"] for r in out.collect()] == sorted([r["rank"] for r in out.collect()], reverse=True)
+    assert _ranked(out) == {"opensea": (2, 1), "direct traffic": (2, 1), "other": (1, 2)}
+    found = out.collect()
+    assert [r._run_date for r in found] == [DAY] * 3 and [r["rank"] for r in found] == [2, 1, 1]
 
 
 def test_curate_edge_cases_and_dense_rank(spark):

@@ -1,5 +1,6 @@
 """Partition writes, check suites, and the daily jobs on real tables in a scratch folder."""
 
+import json
 import os
 import tempfile
 import uuid
@@ -143,16 +144,19 @@ def test_suite_scans_its_input_once(spark):
     assert plan.count("Scan") <= 1
 
 
-# Made-up landing lines for one day: two visitors on $direct, one from abc.com.
+def _line(visitor, page, referrer, at):
+    data = {"processed_time": str(at), "distinct_id": visitor, "device_id": f"device-{visitor}", "device": "Tablet",
+            "referring_domain": referrer, "current_url": f"https://market.example/{page}"}
+    return json.dumps({"_airbyte_ab_id": f"{visitor}-{at}", "_airbyte_emitted_at": str(at + 5000), "_airbyte_data": data})
+
+
+# Made-up landing lines for one day.  Mira comes back by a search page, so the day has two visitors
+# from other sites and one from a marketplace.
 RAW = [
-    '{"_airbyte_ab_id": "1", "_airbyte_emitted_at": "1681766416844", "_airbyte_data": {"distinct_id": "v1", '
-    '"device_id": "v1", "referring_domain": "$direct", "current_url": "/info", "processed_time": "1681766416844"}}',
-    '{"_airbyte_ab_id": "2", "_airbyte_emitted_at": "1681624493098", "_airbyte_data": {"distinct_id": "v2", '
-    '"device_id": "v2", "referring_domain": "$direct", "current_url": "/item/1022580", "device": "iPhone", '
-    '"processed_time": "1681624493098"}}',
-    '{"_airbyte_ab_id": "3", "_airbyte_emitted_at": "1681304876983", "_airbyte_data": {"distinct_id": "v3", '
-    '"device_id": "v3", "referring_domain": "abc.com", "current_url": "/item/40", "device": "iPhone", '
-    '"processed_time": "1681304876983"}}',
+    _line("mira", "lamps", "opensea.example", 1681290000000),
+    _line("mira", "lamps/green", "search.example", 1681290600000),
+    _line("tomo", "chairs", "opensea.example", 1681293600000),
+    _line("zoe", "rugs", "letters.example", 1681297200000),
 ]
 
 
@@ -174,10 +178,10 @@ def test_jobs_run_twice_from_landing_files(spark):
     config = _config(_landing_root())
     for _ in range(2):
         std, cur = daily_load(spark, "2023-04-12", config)
-        assert std.rows_written == 3 and cur.rows_written == 2 and std.gate == cur.gate == "pass"
-    assert spark.read.table(config.standardised_table).count() == 3
+        assert std.rows_written == 4 and cur.rows_written == 2 and std.gate == cur.gate == "pass"
+    assert spark.read.table(config.standardised_table).count() == 4
     got = {(r.domain_of_interest, r.unique_events, r["rank"]) for r in spark.read.table(config.curated_table).collect()}
-    assert got == {("direct traffic", 2, 1), ("abc", 1, 2)}
+    assert got == {("other", 2, 1), ("opensea", 1, 2)}
 
 
 def test_unknown_task_fails(spark):
@@ -209,7 +213,7 @@ def test_masked_load_hides_identifiers(spark):
     config = _config(root)
     standardise_job(spark, root, "2023-04-12", config.standardised_table, config.standardised_location, mask_salt="s")
     ids = {r.distinct_id for r in spark.read.table(config.standardised_table).collect()}
-    assert len(ids) == 3 and all(len(i) == 64 for i in ids) and not ids & {"v1", "v2", "v3"}
+    assert len(ids) == 3 and all(len(i) == 64 for i in ids) and not ids & {"mira", "tomo", "zoe"}
 
 
 def test_backfill_reports_failed_days_and_keeps_others(spark):
