@@ -281,14 +281,15 @@ def test_suite_from_spec_rows(spark):
         suite_from_frame(bad, "s")
 
 
-def test_rule_tables_are_capped(spark):
-    from visitlens.functions.referrer import MAX_RULES, rules_from_frame
+def test_large_rule_and_check_tables_apply_whole(spark):
+    from visitlens.functions.referrer import classify, rules_from_frame
 
-    rows = [(i, "big", i, "contains", str(i), "x") for i in range(MAX_RULES + 1)]
+    rows = [(i, "big", i, "equals", f"site{i}", f"label{i}") for i in range(2500)]
     frame = spark.createDataFrame(rows, "rule_id long, rule_set string, rule_order int, match_kind string, "
                                         "pattern string, label string")
-    with pytest.raises(ValueError, match="more than"):
-        rules_from_frame(frame)
+    texts = spark.createDataFrame([("site0",), ("site2499",), ("none",)], "t string")
+    got = texts.select(classify(F.col("t"), rules_from_frame(frame)["big"]).alias("label")).collect()
+    assert [r.label for r in got] == ["label0", "label2499", None]
 
 
 def test_foreign_table_is_rewritten_by_day_too(spark):
@@ -330,3 +331,41 @@ def test_command_line_exits_non_zero_on_failure(spark):
             "--standardised-table", _name(), "--curated-table", _name(),
             "--standardised-location", os.path.join(scratch, "s")]
     assert main(args) == 1
+
+
+def test_first_load_runs_again_over_leftover_files(spark):
+    table, location = _name(), tempfile.mkdtemp()
+    # What a killed write leaves behind.
+    os.makedirs(os.path.join(location, "_temporary", "0"))
+    os.makedirs(os.path.join(location, ".spark-staging-x", "_run_date=1"))
+    assert write_partitions(_table(spark, _rows(1, 3)), table, location=location) == 3
+    assert _by_day(spark, table) == {1: 3}
+    with pytest.raises(ValueError, match="already holds data"):
+        write_partitions(_table(spark, _rows(2, 1)), _name(), location=location)
+
+
+def test_backfill_reports_days_without_rows_and_keeps_old_rows(spark):
+    schema = "load_day string, file_name string, line_no int, line string"
+    scratch = tempfile.mkdtemp()
+    names = _name(), _name(), os.path.join(scratch, "s"), os.path.join(scratch, "c")
+    first = spark.createDataFrame([("2023/04/12", "f", 0, RAW[0]), ("2023/04/13", "f", 0, RAW[1])], schema)
+    assert not backfill(spark, JobConfig(first, *names)).failures
+    again = spark.createDataFrame([("2023/04/12", "f", 0, RAW[2]), ("2023/04/13", "f", 0, " "),
+                                   ("2023/04/14", "_f.tmp", 0, RAW[0])], schema)
+    failures = backfill(spark, JobConfig(again, *names), raise_on_failure=False).failures
+    assert set(failures) == {20230413, 20230414} and all("rows_written" in x for x in failures.values())
+    assert _by_day(spark, names[0]) == {20230412: 1, 20230413: 1}
+
+
+def test_curation_with_own_labels_and_suite(spark):
+    from visitlens.functions.referrer import Rule
+    from visitlens.plans.jobs import curate_job
+    from visitlens.quality.checks import VALID_VALUES, Check
+
+    config = _config(_landing_root())
+    standardise_job(spark, config.landing, "2023-04-12", config.standardised_table)
+    rules = (Rule("contains", "opensea", "market"), Rule("fallback", None, "web"))
+    own = (Check("labels", VALID_VALUES, column="domain_of_interest", valid_values=("market", "web")),)
+    assert curate_job(spark, config.standardised_table, "2023-04-12", _name(), rules=rules, suite=own).gate == "pass"
+    with pytest.raises(JobFailed, match="labels"):
+        curate_job(spark, config.standardised_table, "2023-04-12", _name(), suite=own)

@@ -4,6 +4,8 @@ import os
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
+
 from visitlens.operators.dedup import WHOLE_ROW_TIES, latest_per_visitor
 from visitlens.plans.curate import curate_days
 from visitlens.schemas import STANDARDISED_COLUMNS, STANDARDISED_SCHEMA
@@ -160,3 +162,49 @@ def test_hourly_visitor_estimates_close_to_exact(spark):
         events, estimate = got[(h, l)]
         assert events == n
         assert abs(estimate - v) <= max(1.0, 0.05 * v)
+
+
+def test_table_of_part_files_streams_like_a_batch(spark, mid_dir, tmp_path):
+    from visitlens.jobs.streams import stream_dedup_redeliveries, stream_event_time_windows, stream_latest_per_visitor
+
+    for name in ("standardised_web_events", "web_event_records"):
+        table = spark.read.parquet(os.path.join(mid_dir, f"{name}.parquet"))
+        table.repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (stream_latest_per_visitor, stream_dedup_redeliveries, stream_event_time_windows):
+        assert query(spark, str(tmp_path)).count() == query(spark, mid_dir).count() > 0
+
+
+def test_windows_count_the_same_in_one_batch_and_day_by_day(spark, mid_dir, tmp_path):
+    from visitlens.streaming.queries import hourly_source_windows
+    from visitlens.streaming.sources import parquet_table_stream
+
+    events = spark.read.parquet(os.path.join(mid_dir, "standardised_web_events.parquet"))
+    days = sorted(r[0] for r in events.select("_run_date").distinct().collect())[:12]
+    rest = events.where(F.col("_run_date").isin(*days))
+    # An event time in nanoseconds by mistake must not stop the stream.
+    odd = rest.limit(1).withColumn("event_processed_timestamp", F.lit(1681304876983000000))
+    rest.unionByName(odd).coalesce(1).write.parquet(str(tmp_path / "once" / "t.parquet"))
+    daily = str(tmp_path / "daily" / "t.parquet")
+    for day in days:
+        rest.where(F.col("_run_date") == day).coalesce(1).write.mode("append").parquet(daily)
+        hourly_source_windows(parquet_table_stream(spark, str(tmp_path / "daily"), "t"), str(tmp_path / "out2"),
+                              str(tmp_path / "log2"))
+    hourly_source_windows(parquet_table_stream(spark, str(tmp_path / "once"), "t"), str(tmp_path / "out1"),
+                          str(tmp_path / "log1"))
+    # Windows that are closed in both must agree; the last week is still open.
+    once, by_day = ({tuple(r) for r in spark.read.parquet(str(tmp_path / out)).collect()} for out in ("out1", "out2"))
+    last = max(r[0] for r in by_day)
+    assert by_day and {r for r in once if r[0] <= last} == by_day
+
+
+def test_files_with_old_times_are_ingested(spark, tmp_path):
+    from visitlens.streaming.sources import landing_stream
+
+    root = tmp_path / "landing"
+    folder = root / "2023" / "04" / "12"
+    folder.mkdir(parents=True)
+    for name, age in (("new.jsonl", 0), ("old.jsonl", 40 * 86400)):
+        (folder / name).write_text('{"_airbyte_emitted_at": "1"}\n')
+        os.utime(folder / name, (1_690_000_000 - age,) * 2)
+        ingest_landing(landing_stream(spark, str(root)), str(tmp_path / "out"), str(tmp_path / "log"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2

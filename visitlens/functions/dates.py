@@ -48,5 +48,5 @@ def week_start(day: Column) -> Column:
 
 
 def epoch_day(epoch_ms: Column) -> Column:
-    """Whole UTC days since 1970-01-01 of an epoch-millisecond column."""
-    return F.floor(epoch_ms / F.lit(86_400_000)).cast("int")
+    """Whole UTC days since 1970-01-01 of an epoch-millisecond column; NULL beyond any calendar."""
+    return F.floor(epoch_ms / F.lit(86_400_000)).try_cast("int")

@@ -19,9 +19,6 @@ EQUALS = "equals"
 CONTAINS = "contains"
 FALLBACK = "fallback"
 
-# A rule table is configuration; refuse to inline one that is implausibly large.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -73,15 +70,12 @@ def classify(text: Column, rules: Sequence[Rule] = DEFAULT_RULES, default: str |
 def rules_from_frame(rules: DataFrame, rule_set: str | None = None) -> dict[str, tuple[Rule, ...]]:
     """Read a rule table (rule_set, rule_order, match_kind, pattern, label) into ordered rule sets.
 
-    The table is configuration, so it is brought to the driver once, after a
-    size check, and turned into expressions.
+    The table is configuration, so it is brought to the driver once and turned
+    into expressions.
     """
     if rule_set is not None:
         rules = rules.where(F.col("rule_set") == rule_set)
-    picked = rules.select("rule_set", "rule_order", "rule_id", "match_kind", "pattern", "label")
-    rows = picked.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table holds more than {MAX_RULES} rules")
+    rows = rules.select("rule_set", "rule_order", "rule_id", "match_kind", "pattern", "label").collect()
     by_set: dict[str, list] = {}
     for row in rows:
         by_set.setdefault(row["rule_set"], []).append(row)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import folder_to_run_date, run_date_to_date, week_start
 from visitlens.functions.epoch import lenient_long
-from visitlens.functions.referrer import DEFAULT_RULES, MAX_RULES, classify, label_sets, matches, rules_from_frame
+from visitlens.functions.referrer import DEFAULT_RULES, classify, label_sets, matches, rules_from_frame
 from visitlens.jobs.common import (
     CURATED_DAYS_SQL,
     DEFAULT_RUN_DATE,
@@ -547,9 +547,7 @@ def referrer_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
     events = standardised(spark, data_dir).select(RUN_DATE, F.inline(fired))
     counted = count_by(events, [RUN_DATE, "rule_set", "rule_id"], "events")
-    labels = rows.select("rule_id", "label")
-    # The rule table is small configuration; the join adds each rule's label to the counts.
-    return counted.join(F.broadcast(labels.limit(MAX_RULES)), "rule_id").select(
+    return counted.join(rows.select("rule_id", "label"), "rule_id").select(
         RUN_DATE, "rule_set", "rule_id", "label", "events"
     )
 

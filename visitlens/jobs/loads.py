@@ -4,6 +4,7 @@ what was stored."""
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from visitlens.quality.checks import COLUMN_TYPE, ROW_COUNT_POSITIVE, VALID_VALU
 from visitlens.functions.referrer import DEFAULT_LABELS
 from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
 from visitlens.sinks.tables import write_partitions
-from visitlens.sources.landing import LOAD_DAY
+from visitlens.sources.landing import FILE_NAME, LOAD_DAY
 from visitlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -163,8 +164,10 @@ def rerun_days_with_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     config = _config(spark, data_dir, "late_rerun")
     all_lines = config.landing
-    # The regular daily loads ran before the late files were noticed.
-    backfill(spark, config, raise_on_failure=False)
+    # The regular daily loads ran before the late files landed.
+    late = late_files(all_lines).select(LOAD_DAY, FILE_NAME).distinct()
+    on_time = replace(config, landing=all_lines.join(late, [LOAD_DAY, FILE_NAME], "left_anti"))
+    backfill(spark, on_time, raise_on_failure=False)
     late_days = sorted(
         run_date_int(r[LOAD_DAY]) for r in late_files(all_lines).select(LOAD_DAY).distinct().collect()
     )

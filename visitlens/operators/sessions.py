@@ -20,13 +20,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_MS = 30 * 60 * 1000
 BUCKET_MS = 60 * 60 * 1000
 
 
+def _apart(later: str, earlier: str, gap_ms: int) -> Column:
+    """Whether two times are more than the gap apart, also when their difference fits no long."""
+    return F.coalesce(F.try_subtract(F.col(later), F.col(earlier)) > gap_ms, F.lit(True))
+
+
 def sessionize(
     events: DataFrame,
     key: str,
@@ -41,47 +46,37 @@ def sessionize(
 
     A gap of exactly ``gap_ms`` continues the session.  ``entry_source`` is the
     smallest ``label`` among the events at the session's first time.  When
-    every label is one of ``label_values``, the first time and its label are
-    packed into one long, so every aggregation stays a hash aggregation.  With
-    ``distinct_rows``, rows repeated in every column count once; they are
-    removed inside the (key, bucket) partitioning the sessions need anyway.
+    every label is one of ``label_values``, labels are coded as numbers, so
+    every aggregation stays a hash aggregation.  With ``distinct_rows``, rows
+    repeated in every column count once.
     """
-    bucket = F.floor(F.col(time) / F.lit(bucket_ms))
     if distinct_rows:
-        events = events.withColumn("__bucket", bucket).repartition(key, "__bucket").distinct()
-        bucket = F.col("__bucket")
-
+        events = events.distinct()
     ordered = None
     lab = F.col(label)
     if label_values is not None:
         ordered = sorted(set(label_values), key=lambda v: v.encode("utf-8"))
         lab = F.create_map(*[x for i, v in enumerate(ordered) for x in (F.lit(v), F.lit(i))])[lab]
-    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab"), bucket.alias("b"))
+    # One row per key and time: a key with a tenth of all events is mostly summed up where it is read.
+    ev = events.select(F.col(key).alias("k"), F.col(time).alias("t"), lab.alias("lab")).groupBy("k", "t").agg(
+        F.min("lab").alias("lab"), F.count(F.lit(1)).alias("n")
+    ).withColumn("b", F.floor(F.col("t") / F.lit(bucket_ms)))
 
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
-    opens = F.coalesce((F.col("t") - F.lag("t").over(in_bucket)) > gap_ms, F.lit(False))
-    ev = ev.withColumn("opens", opens).withColumn(
+    before = F.lag("t").over(in_bucket)
+    ev = ev.withColumn("before", before).withColumn("opens", F.col("before").isNotNull() & _apart("t", "before", gap_ms))
+    ev = ev.withColumn(
         "seg", F.sum(F.col("opens").cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-
-    if ordered is not None:
-        bits = max(1, (len(ordered) - 1).bit_length())
-        # first time and its smallest label code in one long: t * 2^bits + code
-        packed = F.shiftleft(F.col("t"), bits) + F.col("lab")
-        first = F.min(packed).alias("first")
-        first_t = F.shiftright(F.col("first"), bits)
-        first_lab = F.col("first").bitwiseAND(F.lit((1 << bits) - 1))
-    else:
-        first = F.min(F.struct(F.col("t"), F.col("lab"))).alias("first")
-        first_t = F.col("first.t")
-        first_lab = F.col("first.lab")
+    is_first = F.col("opens") | F.col("before").isNull()
     segments = ev.groupBy("k", "b", "seg").agg(
-        first, F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
-    ).select("k", "b", "seg", first_t.alias("first_t"), first_lab.alias("first_lab"), "last_t", "n")
+        F.min("t").alias("first_t"), F.min(F.when(is_first, F.col("lab"))).alias("first_lab"),
+        F.max("t").alias("last_t"), F.sum("n").alias("n")
+    )
 
     by_time = Window.partitionBy("k").orderBy("b", "seg")
-    prev_last = F.lag("last_t").over(by_time)
-    starts = (F.col("seg") > 0) | prev_last.isNull() | ((F.col("first_t") - prev_last) > gap_ms)
+    segments = segments.withColumn("prev_last", F.lag("last_t").over(by_time))
+    starts = (F.col("seg") > 0) | F.col("prev_last").isNull() | _apart("first_t", "prev_last", gap_ms)
     segments = segments.withColumn("starts", starts).withColumn(
         "session_start",
         F.last(F.when(F.col("starts"), F.col("first_t")), ignorenulls=True).over(

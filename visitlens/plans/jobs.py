@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -28,6 +29,7 @@ from visitlens.plans.standardise import standardise, standardise_by_folder
 from visitlens.quality.checks import CURATED_SUITE, ERROR, FAIL, PASS, STANDARDISED_SUITE, Check, evaluate, evaluate_by_day
 from visitlens.schemas import RUN_DATE
 from visitlens.sinks.tables import write_partitions
+from visitlens.sources.folders import folders_matching
 from visitlens.sources.landing import (
     FILE_NAME,
     LINE,
@@ -119,8 +121,10 @@ def standardise_job(
     quarantine_table: str | None = None,
     quarantine_location: str | None = None,
     fmt: str = "parquet",
+    suite: Sequence[Check] = STANDARDISED_SUITE,
+    partition_by: Sequence[str] = (RUN_DATE,),
 ) -> JobResult:
-    """Load one landing folder into the standardised table and check the day.
+    """Load one landing folder into the standardised table and check the day with ``suite``.
 
     ``source`` is a landing root path or a frame of lines (load_day, file_name,
     line).  With ``quarantine_table``, unreadable lines are stored there with
@@ -133,7 +137,8 @@ def standardise_job(
     else:
         envelopes = envelopes_from_lines(day_lines)
     frame = standardise(envelopes, run_date, mask_salt=mask_salt)
-    return run_stage(frame, table, run_date, STANDARDISED_SUITE, location=location, task="standardise", fmt=fmt)
+    return run_stage(frame, table, run_date, suite, location=location, partition_by=partition_by,
+                     task="standardise", fmt=fmt)
 
 
 QUARANTINE_COLUMNS = (LOAD_DAY, FILE_NAME, "line_no", LINE)
@@ -165,11 +170,17 @@ def curate_job(
     location: str | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
     fmt: str = "parquet",
+    suite: Sequence[Check] = CURATED_SUITE,
+    partition_by: Sequence[str] = (RUN_DATE,),
 ) -> JobResult:
-    """Rank one standardised day's sources into the curated table and check the day."""
+    """Rank one standardised day's sources into the curated table and check the day.
+
+    Rules with labels of their own need a ``suite`` that allows those labels.
+    """
     day = read_table(spark, source_table, run_date)
     frame = curate_days(day, rules)
-    return run_stage(frame, table, run_date, CURATED_SUITE, location=location, task="curate", fmt=fmt)
+    return run_stage(frame, table, run_date, suite, location=location, partition_by=partition_by, task="curate",
+                     fmt=fmt)
 
 
 @dataclass(frozen=True)
@@ -228,9 +239,16 @@ def _day_failures(report: DataFrame) -> dict[int, list[str]]:
     return {day: sorted(names) for day, names in out.items()}
 
 
-def landing_days(all_lines: DataFrame) -> list[int]:
-    """Run dates of every folder that holds a readable file (one small aggregate)."""
-    days = all_lines.select(folder_to_run_date(F.col(LOAD_DAY)).alias(RUN_DATE)).distinct()
+# Listed with a day's failed checks when its folder gave no rows.
+NO_ROWS = "rows_written"
+
+
+def landing_days(spark: SparkSession, source) -> list[int]:
+    """Run dates of every landing folder, also of one with nothing readable in it."""
+    if isinstance(source, str):
+        folders = folders_matching(spark, os.path.join(source, "[0-9]" * 4, "[0-9]" * 2, "[0-9]" * 2))
+        return sorted(int("".join(path.rsplit("/", 3)[1:])) for path in folders)
+    days = source.select(folder_to_run_date(F.col(LOAD_DAY)).alias(RUN_DATE)).distinct()
     return sorted(r[RUN_DATE] for r in days.collect())
 
 
@@ -242,18 +260,25 @@ def standardise_days(
     days: Sequence[int] | None = None,
 ) -> tuple[list[int], int, dict[int, list[str]]]:
     """Standardise many folders in one job, each folder its own run-date partition, and check
-    every day in one grouped scan.  Returns the days, rows written and per-day failures."""
+    every day in one grouped scan.  Returns the days, rows written and per-day failures.
+
+    A day whose folder gives no rows fails, while rows stored for it earlier stay.
+    """
+    landed = landing_days(spark, source)
+    run_days = landed if days is None else sorted(set(days) & set(landed))
+    wanted = [dt.date(d // 10000, d // 100 % 100, d % 100).strftime("%Y/%m/%d") for d in run_days]
     all_lines = read_landing_lines(spark, source) if isinstance(source, str) else folder_lines(source)
     if days is not None:
-        wanted = [dt.date(d // 10000, d // 100 % 100, d % 100).strftime("%Y/%m/%d") for d in days]
         all_lines = all_lines.where(F.col(LOAD_DAY).isin(*wanted))
-    run_days = landing_days(all_lines)
     frame = standardise_by_folder(envelopes_from_lines(all_lines, keep=(LOAD_DAY,)))
+    filled = {r[RUN_DATE] for r in frame.select(RUN_DATE).distinct().collect()}
     written = write_partitions(frame, table, location=location)
     day_frame = spark.createDataFrame([(d,) for d in run_days], f"{RUN_DATE} int")
     stored = spark.read.table(table).where(F.col(RUN_DATE).isin(*run_days))
-    report = evaluate_by_day(stored, STANDARDISED_SUITE, days=day_frame)
-    return run_days, written, _day_failures(report)
+    failures = _day_failures(evaluate_by_day(stored, STANDARDISED_SUITE, days=day_frame))
+    for day in set(run_days) - filled:
+        failures.setdefault(day, []).append(NO_ROWS)
+    return run_days, written, failures
 
 
 def curate_many(
@@ -263,13 +288,14 @@ def curate_many(
     table: str,
     location: str | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    suite: Sequence[Check] = CURATED_SUITE,
 ) -> tuple[int, dict[int, list[str]]]:
     """Curate many days of the standardised table in one job and check every day."""
     source = spark.read.table(source_table).where(F.col(RUN_DATE).isin(*days))
     written = write_partitions(curate_days(source, rules), table, location=location)
     day_frame = spark.createDataFrame([(d,) for d in days], f"{RUN_DATE} int")
     stored = spark.read.table(table).where(F.col(RUN_DATE).isin(*days))
-    report = evaluate_by_day(stored, CURATED_SUITE, days=day_frame)
+    report = evaluate_by_day(stored, suite, days=day_frame)
     return written, _day_failures(report)
 
 
@@ -292,9 +318,7 @@ def backfill(
         groups = [days]
     else:
         if days is None:
-            all_lines = config.landing
-            all_lines = read_landing_lines(spark, all_lines) if isinstance(all_lines, str) else folder_lines(all_lines)
-            days = landing_days(all_lines)
+            days = landing_days(spark, config.landing)
         ordered = sorted(days)
         groups = [ordered[i:i + days_per_pass] for i in range(0, len(ordered), days_per_pass)]
     run_days: list[int] = []

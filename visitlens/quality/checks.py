@@ -20,8 +20,6 @@ PASS, FAIL, ERROR = "pass", "fail", "error"
 
 REPORT_COLUMNS = ("check_name", "column_name", "observed", "outcome")
 
-# A spec table is configuration; refuse to inline one that is implausibly large.
-MAX_CHECKS = 1000
 
 
 @dataclass(frozen=True)
@@ -70,11 +68,8 @@ def suite_from_frame(specs: DataFrame, suite: str) -> tuple[Check, ...]:
     rows = (
         specs.where(F.col("suite") == suite)
         .select("check_id", "check_name", "check_kind", "column_name", "expected_type", "valid_values", "valid_min")
-        .limit(MAX_CHECKS + 1)
         .collect()
     )
-    if len(rows) > MAX_CHECKS:
-        raise ValueError(f"check spec table holds more than {MAX_CHECKS} rows")
     rows.sort(key=lambda r: r["check_id"])
     checks: list[Check] = []
     types: dict[str, list[tuple[str, str]]] = {}

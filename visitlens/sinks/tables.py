@@ -1,8 +1,8 @@
 """Writing a frame into a table partitioned by run date.
 
 The first write creates the table partitioned by ``_run_date`` (and any
-extra partition columns below it) and loads it.  Later writes replace only
-the partitions present in the frame, so rerunning a day is idempotent and
+extra partition columns below it).  Each write then replaces only the
+partitions present in the frame, so rerunning a day is idempotent and
 never touches other days.  The table is created with dynamic partition
 overwrite as a table option, which later inserts honour whatever the session
 says.  For a table created elsewhere without it, the session setting is
@@ -12,8 +12,9 @@ Columns are matched by name, not position: a frame with missing or extra
 columns is rejected instead of being written into the wrong columns.
 
 Spark stages each write and moves whole partition directories into place
-when the job commits, so a write that is stopped half way leaves the old
-partitions in place, and simply running it again completes it.
+when the job commits.  A write that is stopped before that leaves the old
+partitions in place; one stopped while they are moved may leave a partition
+missing.  Running the write again completes it in both cases.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.schemas import RUN_DATE
+from visitlens.sources.folders import holds_data
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -70,6 +72,22 @@ def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     return df.select(*target)
 
 
+def _create(df: DataFrame, table: str, location: str | None, partition_by: Sequence[str], fmt: str) -> None:
+    """Create ``table`` without rows, so that a first load that is killed can simply run again.
+
+    Files that such a load left at ``location`` do not matter; data of another
+    table there is refused.
+    """
+    spark = df.sparkSession
+    if location is not None and holds_data(spark, location):
+        raise ValueError(f"cannot create {table}: {location} already holds data")
+    columns = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in df.schema)
+    parts = ", ".join(f"`{name}`" for name in partition_by)
+    where = "" if location is None else "LOCATION '{}'".format(location.replace("'", "\\'"))
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} OPTIONS (partitionOverwriteMode 'dynamic') "
+              f"PARTITIONED BY ({parts}) {where}")
+
+
 def write_partitions(
     df: DataFrame,
     table: str,
@@ -84,34 +102,22 @@ def write_partitions(
     spark = df.sparkSession
     observed = Observation(f"rows_written_{table}")
     if not table_exists(spark, table):
-        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        # The default error mode never replaces anything already at ``location``; an aborted
-        # first load leaves the folder empty, so running it again succeeds.
-        writer = (
-            counted.write.format(fmt)
-            .mode("errorifexists")
-            .partitionBy(*partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-        )
-        if location is not None:
-            writer = writer.option("path", location)
-        writer.saveAsTable(table)
+        _create(df, table, location, partition_by, fmt)
+    counted = _aligned(df, spark, table).observe(observed, F.count(F.lit(1)).alias("rows"))
+    if _overwrites_dynamically(spark, table):
+        # The table's own option applies; the session is not touched, so writes from
+        # several threads of one session cannot interfere.
+        counted.write.insertInto(table, overwrite=True)
     else:
-        counted = _aligned(df, spark, table).observe(observed, F.count(F.lit(1)).alias("rows"))
-        if _overwrites_dynamically(spark, table):
-            # The table's own option applies; the session is not touched, so writes from
-            # several threads of one session cannot interfere.
+        previous = spark.conf.get(_OVERWRITE_MODE, None)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
             counted.write.insertInto(table, overwrite=True)
-        else:
-            previous = spark.conf.get(_OVERWRITE_MODE, None)
-            spark.conf.set(_OVERWRITE_MODE, "dynamic")
-            try:
-                counted.write.insertInto(table, overwrite=True)
-            finally:
-                if previous is None:
-                    spark.conf.unset(_OVERWRITE_MODE)
-                else:
-                    spark.conf.set(_OVERWRITE_MODE, previous)
+        finally:
+            if previous is None:
+                spark.conf.unset(_OVERWRITE_MODE)
+            else:
+                spark.conf.set(_OVERWRITE_MODE, previous)
     return int(observed.get.get("rows", 0))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,19 @@ from visitlens.sinks.tables import table_exists, write_partitions, write_partiti
 from visitlens.sources.landing import LOAD_DAY, envelopes_from_lines
 
 
+# Events reach the landing folders up to five days late, and a load day is one day long.
+LATENESS = "7 days"
+
+# Years 1 to 9999; a time outside has no place in any window.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def _event_time() -> Column:
+    """The event time as a timestamp; NULL when it is too far out for one."""
+    ms = F.col("event_processed_timestamp")
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), F.timestamp_millis(ms))
+
+
 def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -138,7 +151,7 @@ def latest_per_visitor_stream(
 
 
 def hourly_visitor_estimates(
-    rows: DataFrame, output_path: str, checkpoint: str, lateness: str = "6 hours", rsd: float = 0.01,
+    rows: DataFrame, output_path: str, checkpoint: str, lateness: str = LATENESS, rsd: float = 0.01,
     rules: Sequence[Rule] = DEFAULT_RULES, available_now: bool = True,
 ) -> StreamingQuery:
     """Per hourly event-time window and source: events and an estimate of distinct visitors.
@@ -146,8 +159,8 @@ def hourly_visitor_estimates(
     The estimate is a HyperLogLog++ sketch in the streaming state, so memory per window stays
     bounded however many visitors arrive; windows are written once the watermark passes them.
     """
-    timed = rows.where(F.col("event_processed_timestamp").isNotNull()).select(
-        F.timestamp_millis("event_processed_timestamp").alias("event_time"),
+    timed = rows.where(_event_time().isNotNull()).select(
+        _event_time().alias("event_time"),
         classify(F.col("referring_domain"), rules).alias(LABEL),
         "distinct_id",
     )
@@ -162,14 +175,14 @@ def hourly_visitor_estimates(
 
 
 def hourly_source_windows(
-    rows: DataFrame, output_path: str, checkpoint: str, lateness: str = "6 hours",
+    rows: DataFrame, output_path: str, checkpoint: str, lateness: str = LATENESS,
     rules: Sequence[Rule] = DEFAULT_RULES, available_now: bool = True,
 ) -> StreamingQuery:
     """Events per source in hourly event-time windows.  A window is written once the watermark
     (newest event time minus ``lateness``) passes its end; rows arriving later than that are
     dropped by design."""
-    timed = rows.where(F.col("event_processed_timestamp").isNotNull()).select(
-        F.timestamp_millis("event_processed_timestamp").alias("event_time"),
+    timed = rows.where(_event_time().isNotNull()).select(
+        _event_time().alias("event_time"),
         classify(F.col("referring_domain"), rules).alias(LABEL),
     )
     counted = (

@@ -7,16 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.sources.folders import is_folder
 from visitlens.sources.landing import FILE_NAME, LINE, LOAD_DAY
 
+_ANY_AGE = "36500d"
+
 
 def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New landing files as lines (load_day, file_name, line), each file read once.
 
     Files are taken in modification-time order; names starting with ``_`` or
-    ``.`` are never listed.
+    ``.`` are never listed.  A file counts as new however old its modification
+    time is, since copies keep the time of the original.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(os.path.join(root, "*", "*", "*"))
@@ -32,9 +36,14 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
 def parquet_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the parquet files of table ``name`` stored as ``<folder>/<name>.parquet``."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` stored as ``<folder>/<name>.parquet``, a folder of part files or one file."""
+    path = os.path.join(folder, f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", _ANY_AGE)
+    if is_folder(spark, path):
+        folder = path
+    else:
+        # A stream reads folders, so a single file is picked out of its own.
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
