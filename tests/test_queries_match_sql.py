@@ -71,6 +71,7 @@ PAIRS = [
     (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     (behaviour.bounce_rate_by_entry_source, behaviour.BOUNCE_RATE_BY_ENTRY_SOURCE_SQL),
     (attribution.visitor_retention_by_first_source, attribution.VISITOR_RETENTION_BY_FIRST_SOURCE_SQL),
+    (attribution.rolling_active_visitors, attribution.ROLLING_ACTIVE_VISITORS_SQL),
     (attribution.multi_source_visitors, attribution.MULTI_SOURCE_VISITORS_SQL),
     (attribution.source_switches, attribution.SOURCE_SWITCHES_SQL),
     (attribution.source_mix_by_browser, attribution.SOURCE_MIX_BY_BROWSER_SQL),

@@ -567,3 +567,51 @@ SELECT f._run_date, f.rule_set, f.rule_id, r.label, count(*) AS events
 FROM fired f JOIN referrer_rules r USING (rule_id)
 GROUP BY ALL
 """
+
+
+ACTIVE_WINDOWS = (1, 7, 28)
+ALL_SOURCES = "all"
+
+
+def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date and source, and in total: distinct visitors of the last 1, 7 and 28 days."""
+    rows = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull())
+    seen = with_source(latest_per_visitor(rows)).select(
+        F.unix_date(run_date_to_date(F.col(RUN_DATE))).alias("day"), "distinct_id",
+        F.explode(F.array(F.col(LABEL), F.lit(ALL_SOURCES))).alias(LABEL))
+    # A visitor seen on a day counts until the window ends or they are seen again, so each day
+    # a visitor was seen adds one to a running count and takes one off later.
+    following = F.lead("day").over(Window.partitionBy("distinct_id", LABEL).orderBy("day"))
+    spans = seen.withColumn("next", following)
+    ends = [F.struct(F.least(F.col("day") + days, F.coalesce("next", F.col("day") + days)).alias("day"),
+                     *(F.lit(-int(w == days)).alias(f"d{w}") for w in ACTIVE_WINDOWS)) for days in ACTIVE_WINDOWS]
+    begin = F.struct(F.col("day"), *(F.lit(1).alias(f"d{w}") for w in ACTIVE_WINDOWS))
+    changes = spans.select(LABEL, F.inline(F.array(begin, *ends)))
+    # Days that are reported, for every source; they change nothing themselves.
+    labels = [*sorted({r.label for r in DEFAULT_RULES}), ALL_SOURCES]
+    reported = rows.select(RUN_DATE).distinct().select(
+        F.explode(F.array(*map(F.lit, labels))).alias(LABEL), F.unix_date(run_date_to_date(F.col(RUN_DATE))).alias("day"),
+        *(F.lit(0).alias(f"d{w}") for w in ACTIVE_WINDOWS), RUN_DATE)
+    per_day = changes.withColumn(RUN_DATE, F.lit(None).cast("int")).unionByName(reported).groupBy(LABEL, "day").agg(
+        *(F.sum(f"d{w}").alias(f"d{w}") for w in ACTIVE_WINDOWS), F.max(RUN_DATE).alias(RUN_DATE))
+    so_far = Window.partitionBy(LABEL).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counted = per_day.select(RUN_DATE, LABEL, *(F.sum(f"d{w}").over(so_far).alias(f"visitors_{w}d")
+                                                for w in ACTIVE_WINDOWS))
+    return counted.where(F.col(RUN_DATE).isNotNull() & (F.col("visitors_28d") > 0))
+
+
+ROLLING_ACTIVE_VISITORS_SQL = f"""
+WITH latest AS (
+  SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+  FROM standardised_web_events WHERE distinct_id IS NOT NULL
+), seen AS (
+  SELECT _run_date, strptime(CAST(_run_date AS VARCHAR), '%Y%m%d')::DATE AS d, distinct_id,
+         unnest([{LABEL_SQL}, 'all']) AS domain_of_interest
+  FROM latest WHERE rn = 1
+), days AS (SELECT DISTINCT _run_date, d FROM seen)
+SELECT days._run_date, domain_of_interest,
+       count(DISTINCT distinct_id) FILTER (WHERE days.d = seen.d) AS visitors_1d,
+       count(DISTINCT distinct_id) FILTER (WHERE days.d - seen.d < 7) AS visitors_7d,
+       count(DISTINCT distinct_id) AS visitors_28d
+FROM days JOIN seen ON seen.d <= days.d AND days.d - seen.d < 28 GROUP BY ALL
+"""
