@@ -4,6 +4,7 @@ import os
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.operators.dedup import WHOLE_ROW_TIES, latest_per_visitor
@@ -208,3 +209,26 @@ def test_files_with_old_times_are_ingested(spark, tmp_path):
         os.utime(folder / name, (1_690_000_000 - age,) * 2)
         ingest_landing(landing_stream(spark, str(root)), str(tmp_path / "out"), str(tmp_path / "log"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_a_merge_that_fails_while_partitions_move_loses_nothing(spark, mid_dir, tmp_path, monkeypatch):
+    from visitlens.sinks import tables
+
+    events = spark.read.parquet(os.path.join(mid_dir, "standardised_web_events.parquet"))
+    events = events.where(F.col("_run_date") <= 20230403).select(*STANDARDISED_COLUMNS).persist()
+    first, second = events.where(F.hash("distinct_id") % 2 == 0), events.where(F.hash("distinct_id") % 2 != 0)
+    merge = LatestPerVisitorMerge(f"moved_{uuid.uuid4().hex[:8]}", str(tmp_path / "latest"))
+    merge(first, 0)
+
+    def stopped(df, table, **kwargs):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (_run_date = 20230402)")
+        raise RuntimeError("executor and driver lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            merge(second, 1)
+    merge(second, 1)
+    want = latest_per_visitor(events, extra_ties=WHOLE_ROW_TIES).select(*STANDARDISED_COLUMNS)
+    got = spark.read.table(merge.table).select(*STANDARDISED_COLUMNS)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

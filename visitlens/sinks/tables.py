@@ -51,15 +51,15 @@ def write_partitions_staged(df: DataFrame, table: str, staging: str, **kwargs) -
 
     The frame is first written to a new folder below ``staging``, the
     partitions are replaced from there, and that folder, made by this call, is
-    removed.
+    removed.  When replacing them fails, the folder stays: it may hold the only
+    copy of rows whose partitions were just being moved.
     """
     spark = df.sparkSession
     staging = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
-    try:
-        return write_partitions(spark.read.parquet(staging), table, **kwargs)
-    finally:
-        remove_own_folder(spark, staging)
+    written = write_partitions(spark.read.parquet(staging), table, **kwargs)
+    remove_own_folder(spark, staging)
+    return written
 
 
 def _aligned(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:

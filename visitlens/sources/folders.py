@@ -26,6 +26,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith(("_", ".")) or name.startswith("_") and "=" in name for name in names)
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern to which Spark has written a whole frame."""
+    store, marks = _path(spark, f"{pattern}/_SUCCESS")
+    return sorted(x.getPath().getParent().toString() for x in store.globStatus(marks) or ())
+
+
 def folders_matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the folders that a glob pattern matches."""
     store, hadoop_path = _path(spark, pattern)

@@ -16,6 +16,7 @@ from visitlens.plans.curate import COUNT, LABEL
 from visitlens.plans.standardise import standardise_by_folder
 from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
 from visitlens.sinks.tables import table_exists, write_partitions, write_partitions_staged
+from visitlens.sources.folders import finished_writes
 from visitlens.sources.landing import LOAD_DAY, envelopes_from_lines
 
 
@@ -125,8 +126,12 @@ class LatestPerVisitorMerge:
         if not days:
             return
         if table_exists(spark, self.table):
-            stored = spark.read.table(self.table).where(F.col(RUN_DATE).isin(*days)).select(*STANDARDISED_COLUMNS)
-            merged = latest_per_visitor(stored.unionByName(rows), extra_ties=WHOLE_ROW_TIES)
+            # Rows staged by a merge that failed may be missing from the table; the latest row wins anyway.
+            stored = [spark.read.table(self.table),
+                      *(spark.read.parquet(path) for path in finished_writes(spark, f"{self.staging}/batch=*/*"))]
+            for part in stored:
+                rows = rows.unionByName(part.where(F.col(RUN_DATE).isin(*days)).select(*STANDARDISED_COLUMNS))
+            merged = latest_per_visitor(rows, extra_ties=WHOLE_ROW_TIES)
             # The merge reads the partitions it replaces, so it is staged first.
             write_partitions_staged(merged, self.table, f"{self.staging}/batch={batch_id}")
         else:
