@@ -56,7 +56,7 @@ def test_junk_goes_and_prose_stays(spark):
     assert {r.doc_id for r in line_quality(frame(spark, texts)).collect() if r.kept} == {0, 1}
 
 
-def plain_dedup(rows, least=8):
+def plain_dedup(rows, least=8, many=20):
     """Every run of lines, longest common prefixes by comparison of all pairs of starts."""
     last = float("inf")
     texts = []
@@ -68,6 +68,7 @@ def plain_dedup(rows, least=8):
     for t, (_, _, _, lines, filled) in enumerate(texts):
         for p, i in enumerate(filled):
             starts.setdefault(lines[i], []).append((t, p))
+    holders = {line: len({t for t, _ in places}) for line, places in starts.items()}
     out = Counter()
     for t, (order, doc_id, text, lines, filled) in enumerate(texts):
         gone = set()
@@ -81,6 +82,8 @@ def plain_dedup(rows, least=8):
                     size += 1
                 if sum(len(WORD.findall(lines[x])) for x in filled[p:p + size]) >= least:
                     gone.update(filled[p:p + size])
+                elif holders[lines[i]] >= many:
+                    gone.add(i)
         left = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         out[(doc_id, left, len(filled), len(gone))] += 1
     return out
@@ -108,5 +111,15 @@ def test_dedup_of_runs(spark, monkeypatch):
     check_dedup(frame(spark, texts))
 
 
+def test_short_lines_go_once_many_documents_hold_them(spark):
+    rng = random.Random(9)
+    texts = [f"{sentence(rng, 9)}\nRead more of this\n{sentence(rng, 9)}" for _ in range(20)]
+    texts += [f"{sentence(rng, 9)}\nSeen in few\n{sentence(rng, 9)}" for _ in range(19)]
+    left = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, texts)).collect()}
+    assert [i for i, text in left.items() if "Read more of this" in text] == [0]
+    assert sum("Seen in few" in text for text in left.values()) == 19
+    check_dedup(frame(spark, texts))
+
+
 def test_dedup_of_generated_documents(spark, small_dir):
     check_dedup(spark.read.parquet(f"{small_dir}/documents.parquet"))

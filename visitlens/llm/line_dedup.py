@@ -10,6 +10,10 @@ begins a third of all suffixes does not bring them to one task.
 
 Lines that occur once in the corpus end every repeated run, so only the
 stretches between them are doubled and compared.
+
+Short runs repeat by chance, so they count only when many documents hold them.
+Every line of such a run is then held by as many documents, so single lines are
+compared for it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from visitlens.sources.tables import read_parquet_table
 
 #: A run of lines counts as repeated when it has at least so many words.
 LEAST_WORDS = 8
+#: A line that so many documents hold counts as repeated whatever its length.
+MANY_DOCUMENTS = 20
 
 _LAST_ID = np.iinfo(np.int64).max
 _LISTS = f"{BLOCK} bigint, {BUCKET} int, names binary, more0 binary"
@@ -68,12 +74,12 @@ def shortest_runs(words: np.ndarray, stretch: np.ndarray, least: int) -> tuple[n
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           least_words: int = LEAST_WORDS) -> DataFrame:
+                           least_words: int = LEAST_WORDS, many: int = MANY_DOCUMENTS) -> DataFrame:
     """Delete the lines of every run that stands earlier in the corpus; first copies stay.
 
     A run is one or more lines in a row, blank lines aside, with at least
-    ``least_words`` words.  Earlier means in a document with a smaller id, or
-    before in the same document.  Returns all columns of ``docs`` with the text
+    ``least_words`` words, or any run that at least ``many`` documents hold.
+    Earlier means in a document with a smaller id, or before in the same document.  Returns all columns of ``docs`` with the text
     changed, and ``lines`` and ``lines_removed`` (lines with words).  A NULL text
     stays NULL and has no lines; a NULL id counts as the largest; rows that share
     an id do not delete each other's lines.  Existing columns called ``lines`` or
@@ -101,24 +107,37 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return np.unique(names, return_index=True, return_inverse=True, return_counts=True)
 
     def ask_lines(block: pa.Table) -> pa.Table:
-        names, _, _, counts = distinct(read(block)[4])
-        return lists_of(block[BLOCK][0].as_py(), names, bits, np.minimum(counts, 2).astype(np.uint8))
-
-    def held_twice(lists: pa.Table) -> np.ndarray:
+        _, _, _, _, lines, _, docs_of, _ = read(block)
+        names, _, which, counts = distinct(lines)
+        order = np.lexsort((docs_of, which))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(which[order]) != 0) | (np.diff(docs_of[order]) != 0)
+        holders = np.bincount(which[order][new], minlength=len(names))
+        # The lowest bit tells of a line that one document repeats.
+        return lists_of(block[BLOCK][0].as_py(), names, bits, (2 * holders + (counts > holders)).astype(np.uint32))
+
+    def times_held(lists: pa.Table) -> np.ndarray:
+        """0 for a line that occurs once, 1 for a repeated one, 2 for one that many documents hold."""
         names, _ = joined(lists["names"], np.uint64)
-        times, _ = joined(lists["more0"], np.uint8)
+        held, _ = joined(lists["more0"], np.uint32)
         _, which = np.unique(names, return_inverse=True)
-        return np.bincount(which, weights=times)[which] > 1
+        holders, again = (np.bincount(which, weights=x)[which] for x in (held >> 1, held & 1))
+        repeated = (holders > 1) | (again > 0)
+        return repeated.astype(np.uint8) + (repeated & (holders >= many))
 
     def runs(block: pa.Table, replies: pa.Table) -> tuple:
         block, texts, bounds, filled, names, words, docs_of, ids = read(block)
         known, _, which, _ = distinct(names)
-        repeated = answers_for(known, bits, replies)[which] > 0
+        held = answers_for(known, bits, replies)[which]
         # Stretches of repeated lines in one document.
-        at = np.flatnonzero(repeated)
+        at = np.flatnonzero(held)
         breaks = (np.diff(at) > 1) | (np.diff(docs_of[at]) != 0)
         stretch = np.concatenate([[0], np.cumsum(breaks)])[:len(at)]
         starts, lengths = shortest_runs(words[at], stretch, least_words)
+        short = np.flatnonzero((held[at] == 2) & (words[at] < least_words))
+        starts, lengths = np.concatenate([starts, short]), np.concatenate([lengths, np.ones(len(short), np.int64)])
+        order = np.argsort(starts, kind="stable")
+        starts, lengths = starts[order], lengths[order]
         return block, texts, bounds, filled, at, docs_of, ids, starts, lengths, run_names(names[at], starts, lengths)
 
     def ask_runs(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -137,7 +156,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         out[order] = ids[order] > least
         return out
 
-    shared = answered(blocks.groupBy(BLOCK).applyInArrow(ask_lines, _LISTS), held_twice)
+    shared = answered(blocks.groupBy(BLOCK).applyInArrow(ask_lines, _LISTS), times_held)
     earlier = answered(blocks.groupBy(BLOCK).cogroup(shared.groupBy(BLOCK)).applyInArrow(ask_runs, _LISTS),
                        held_earlier)
     replies = shared.withColumn("step", F.lit(1)).unionByName(earlier.withColumn("step", F.lit(2)))
