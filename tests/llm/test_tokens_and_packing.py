@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.conftest import frame, odd_texts
 from visitlens.llm.packing import first_fit_decreasing, packed
-from visitlens.llm.token_counts import PrefixCounter, longest_within, prefix_token_counts, tokens_up_to
+from visitlens.llm.token_counts import (PrefixCounter, document_token_counts, longest_within, prefix_token_counts,
+                                        tokens_up_to)
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,13 @@ def test_every_prefix_is_exact(spark, tokenizer_path, tokenizer):
             assert len(ids_of(tokenizer, text.encode()[:cut].decode())) <= budget
 
 
+def test_documents_keep_their_prefix_counts(spark, small_dir):
+    rows = document_token_counts(spark, small_dir).collect()
+    assert rows
+    for row in rows:
+        assert (row.n_bytes, row.n_tokens) == ((row.piece_ends or [0])[-1], (row.piece_tokens or [0])[-1])
+
+
 def test_first_fit_decreasing_equals_a_plain_scan():
     rng = random.Random(3)
     sizes = [rng.randint(1, 100) for _ in range(300)]

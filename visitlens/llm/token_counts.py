@@ -259,6 +259,6 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: bytes, tokens, and whether it is over the token limit."""
-    counts = prefix_token_counts(read_parquet_table(spark, sf_dir, "documents"), default_tokenizer(), tables=False)
+    """Per document: bytes, tokens, the table of counts at piece ends, and whether it is over the token limit."""
+    counts = prefix_token_counts(read_parquet_table(spark, sf_dir, "documents"), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
