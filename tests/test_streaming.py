@@ -105,14 +105,14 @@ def test_event_time_windows_finalise_before_the_watermark(spark):
 
     data_dir = os.path.join(data_root(), "sf0.001")
     got = sorted(tuple(r) for r in streams.stream_event_time_windows(spark, data_dir).collect())
-    # The table arrives as one batch; afterwards the watermark is the newest event minus six hours,
+    # The table arrives as one batch; afterwards the watermark is the newest event minus seven days,
     # and exactly the windows ending at or before it are written.
     _, want = duckdb_rows(data_dir, f"""
         WITH e AS (SELECT event_processed_timestamp AS t, {LABEL_SQL} AS l FROM standardised_web_events
                    WHERE event_processed_timestamp IS NOT NULL),
         c AS (SELECT h, l, count(*) AS n FROM (SELECT CAST(floor(t / 3600000) * 3600000 AS BIGINT) AS h, l FROM e)
               GROUP BY h, l)
-        SELECT h, l, n FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 6 * 3600000""")
+        SELECT h, l, n FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 7 * 86400000""")
     assert got == sorted(tuple(r) for r in want)
 
 
@@ -157,7 +157,7 @@ def test_hourly_visitor_estimates_close_to_exact(spark):
                    WHERE event_processed_timestamp IS NOT NULL),
         c AS (SELECT h, l, count(*) AS n, count(DISTINCT distinct_id) AS v
               FROM (SELECT CAST(floor(t / 3600000) * 3600000 AS BIGINT) AS h, l, distinct_id FROM e) GROUP BY h, l)
-        SELECT h, l, n, v FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 6 * 3600000""")
+        SELECT h, l, n, v FROM c WHERE h + 3600000 <= (SELECT max(t) FROM e) - 7 * 86400000""")
     assert set(got) == {(h, l) for h, l, _, _ in want}
     for h, l, n, v in want:
         events, estimate = got[(h, l)]
