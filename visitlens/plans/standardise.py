@@ -52,6 +52,11 @@ def standardise(envelopes: DataFrame, run_date, mask_salt: str | None = None) ->
     return out.select(*STANDARDISED_COLUMNS)
 
 
-def standardise_by_folder(envelopes: DataFrame, load_day: str = "load_day", mask_salt: str | None = None) -> DataFrame:
-    """Standardise envelopes of many folders, each stamped with its own folder's run date."""
-    return envelopes.select(*standardised_columns(folder_to_run_date(F.col(load_day)), mask_salt))
+def standardise_by_folder(envelopes: DataFrame, load_day: str = "load_day", mask_salt: str | None = None,
+                          extra: tuple[str, ...] = ()) -> DataFrame:
+    """Standardise envelopes of many folders, each stamped with its own folder's run date.
+
+    ``extra`` names further payload fields to keep as text, if the envelopes have them.
+    """
+    more = [F.col("_airbyte_data").getField(name).alias(name) for name in extra]
+    return envelopes.select(*standardised_columns(folder_to_run_date(F.col(load_day)), mask_salt), *more)

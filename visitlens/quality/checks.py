@@ -15,6 +15,7 @@ COLUMN_TYPE = "column_type"
 ROW_COUNT_POSITIVE = "row_count_positive"
 VALID_VALUES = "valid_values"
 VALID_MIN = "valid_min"
+NULL_SHARE = "null_share"
 
 PASS, FAIL, ERROR = "pass", "fail", "error"
 
@@ -24,7 +25,11 @@ REPORT_COLUMNS = ("check_name", "column_name", "observed", "outcome")
 
 @dataclass(frozen=True)
 class Check:
-    """One named check.  A type check lists every (column, type) it covers."""
+    """One named check.  A type check lists every (column, type) it covers.
+
+    A share check allows as large a share of NULL values as ``null_share`` (NULL
+    values, rows) has, compared exactly; it observes the rows above that.
+    """
 
     name: str
     kind: str
@@ -32,6 +37,7 @@ class Check:
     types: tuple[tuple[str, str], ...] = field(default_factory=tuple)
     valid_values: tuple[str, ...] = ()
     valid_min: int | None = None
+    null_share: tuple[int, int] = (0, 1)
 
 
 def _types_of(schema) -> tuple[tuple[str, str], ...]:
@@ -114,6 +120,11 @@ def _metric(df: DataFrame, check: Check) -> Column | None:
         return F.count_if(value.isNotNull() & ~value.isin(*check.valid_values))
     if check.kind == VALID_MIN:
         return F.count_if(value < F.lit(check.valid_min))
+    if check.kind == NULL_SHARE:
+        nulls, rows = check.null_share
+        # A product of two row counts may not fit a long.
+        allowed = F.expr(f"(CAST({nulls} AS DECIMAL(19)) * CAST(count(1) AS DECIMAL(19))) DIV {max(rows, 1)}BD")
+        return F.greatest(F.lit(0), F.count_if(value.isNull()) - allowed)
     raise ValueError(f"unknown check kind {check.kind!r}")
 
 

@@ -127,3 +127,35 @@ def _overwrites_dynamically(spark: SparkSession, table: str) -> bool:
         if row["col_name"] == "Storage Properties":
             return "partitionOverwriteMode=dynamic" in (row["data_type"] or "")
     return False
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns a table is partitioned by, in order."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def remove_days(spark: SparkSession, table: str, days: Sequence[int]) -> None:
+    """Delete all rows of some run dates, and their partitions, from a table partitioned by run date alone.
+
+    Dropping a partition of a table stored at a path of its own would leave the
+    files, so the partition is first overwritten with nothing.
+    """
+    columns = [x for x in spark.read.table(table).schema if x.name != RUN_DATE]
+    nothing = ", ".join(f"CAST(NULL AS {x.dataType.simpleString()})" for x in columns)
+    stored = spark.read.table(table).where(F.col(RUN_DATE).isin(*days)).select(RUN_DATE).distinct().collect()
+    for row in sorted(stored):
+        partition = f"PARTITION ({RUN_DATE} = {row[RUN_DATE]})"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+
+
+def widen_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]]) -> list[str]:
+    """Add the (name, type) columns that a table lacks; return their names.
+
+    Stored rows are not rewritten and show NULL in them.
+    """
+    known = set(spark.read.table(table).columns)
+    new = [(name, kind) for name, kind in columns if name not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{name}` {kind}' for name, kind in new)})")
+    return [name for name, _ in new]
