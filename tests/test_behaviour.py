@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from visitlens.operators.components import connected_components
 from visitlens.operators.sessions import sessionize
+from visitlens.operators.transitions import page_steps
 
 SLOW = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -109,3 +110,33 @@ def test_nodes_without_edges_are_their_own_clusters(spark):
     nodes = spark.createDataFrame([("c",), ("a",), (None,)], "n string")
     got = sorted(tuple(r) for r in connected_components(edges, "x", "y", nodes=nodes).collect())
     assert got == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+
+
+def brute_steps(events, gap):
+    steps = {}
+    for key in {k for k, *_ in events}:
+        session = []
+        own = sorted((t, lab, page) for k, t, page, lab in events if k == key for page in [page or ""])
+        for i, (t, _, _) in enumerate(own):
+            session.append(own[i])
+            if i + 1 == len(own) or own[i + 1][0] - t > gap:
+                start = session[0][0]
+                source = min(lab for u, lab, _ in session if u == start)
+                pages = [p for _, p in sorted((u, p) for u, _, p in session if p)]
+                for step in zip(pages, pages[1:]):
+                    steps[(start, source, *step)] = steps.get((start, source, *step), 0) + 1
+                session = []
+    return steps
+
+
+@SLOW
+@given(events=st.lists(st.tuples(st.sampled_from("ab"), st.integers(0, 300), st.sampled_from(["p", "q", "r", None]),
+                                 st.sampled_from("xy")), max_size=50),
+       gap=st.integers(0, 60), bucket=st.sampled_from([7, 25, 1000]))
+def test_page_steps_match_brute_force(spark, events, gap, bucket):
+    df = spark.createDataFrame(events, "k string, t long, page string, lab string")
+    rows = page_steps(df, "k", "t", "page", "lab", gap_ms=gap, bucket_ms=bucket).collect()
+    got = {}
+    for row in rows:
+        got[tuple(row)[:4]] = got.get(tuple(row)[:4], 0) + row.steps
+    assert got == brute_steps(events, gap)

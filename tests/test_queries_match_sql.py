@@ -64,6 +64,7 @@ PAIRS = [
     (loads.rerun_days_with_late_files, loads.RERUN_DAYS_WITH_LATE_FILES_SQL),
     (loads.create_partitioned_table, loads.CREATE_PARTITIONED_TABLE_SQL),
     (behaviour.sessionize_visitors, behaviour.SESSIONIZE_VISITORS_SQL),
+    (behaviour.page_transitions_by_source, behaviour.PAGE_TRANSITIONS_BY_SOURCE_SQL),
     (behaviour.identity_stitch_components, behaviour.IDENTITY_STITCH_COMPONENTS_SQL),
     (streams.stream_latest_per_visitor, streams.STREAM_LATEST_PER_VISITOR_SQL),
     (streams.stream_source_counts, streams.STREAM_SOURCE_COUNTS_SQL),

@@ -10,6 +10,7 @@ from visitlens.functions.referrer import DEFAULT_LABELS, classify
 from visitlens.jobs.common import LABEL_SQL, standardised
 from visitlens.operators.components import connected_components
 from visitlens.operators.sessions import sessionize
+from visitlens.operators.transitions import page_steps
 from visitlens.schemas import STANDARDISED_COLUMNS
 
 
@@ -44,6 +45,41 @@ GROUP BY distinct_id, sid
 """
 
 
+def page_transitions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors go from one page to another in a session, by UTC day and source of its start."""
+    df = standardised(spark, data_dir).where(
+        F.col("distinct_id").isNotNull() & F.col("event_processed_timestamp").isNotNull()
+    )
+    # An exact repeated row is one event delivered twice.
+    events = df.select(*STANDARDISED_COLUMNS).distinct().withColumn("source", classify(F.col("referring_domain")))
+    steps = page_steps(events, "distinct_id", "event_processed_timestamp", "current_url", "source")
+    day = F.col("session_start") - F.pmod(F.col("session_start"), F.lit(86_400_000))
+    return steps.groupBy(day.alias("day_start"), "entry_source", F.col("from_page").alias("from_url"),
+                         F.col("to_page").alias("to_url")).agg(F.sum("steps").alias("steps"))
+
+
+PAGE_TRANSITIONS_BY_SOURCE_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT * FROM standardised_web_events
+  WHERE distinct_id IS NOT NULL AND event_processed_timestamp IS NOT NULL
+), g AS (
+  SELECT distinct_id AS v, event_processed_timestamp AS t, current_url AS u, {LABEL_SQL} AS lab,
+         coalesce(event_processed_timestamp - lag(event_processed_timestamp) OVER (
+           PARTITION BY distinct_id ORDER BY event_processed_timestamp) > 1800000, true) AS opens
+  FROM e
+), n AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY v ORDER BY t RANGE UNBOUNDED PRECEDING) AS sid FROM g
+), s AS (
+  SELECT v, sid, min(t) AS first_t, arg_min(lab, (t, lab)) AS lab FROM n GROUP BY ALL
+), p AS (
+  SELECT v, sid, u, lead(u) OVER (PARTITION BY v, sid ORDER BY t, u) AS w FROM n WHERE u IS NOT NULL
+)
+SELECT first_t - ((first_t % 86400000) + 86400000) % 86400000 AS day_start, s.lab AS entry_source, u AS from_url,
+       w AS to_url, count(*) AS steps
+FROM p JOIN s USING (v, sid) WHERE w IS NOT NULL GROUP BY ALL
+"""
+
+
 def identity_stitch_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor ids and device ids seen on the same row, linked into identity clusters."""
     df = standardised(spark, data_dir)

@@ -27,7 +27,7 @@ GAP_MS = 30 * 60 * 1000
 BUCKET_MS = 60 * 60 * 1000
 
 
-def _apart(later: str, earlier: str, gap_ms: int) -> Column:
+def apart(later: str, earlier: str, gap_ms: int) -> Column:
     """Whether two times are more than the gap apart, also when their difference fits no long."""
     return F.coalesce(F.try_subtract(F.col(later), F.col(earlier)) > gap_ms, F.lit(True))
 
@@ -64,7 +64,7 @@ def sessionize(
 
     in_bucket = Window.partitionBy("k", "b").orderBy("t")
     before = F.lag("t").over(in_bucket)
-    ev = ev.withColumn("before", before).withColumn("opens", F.col("before").isNotNull() & _apart("t", "before", gap_ms))
+    ev = ev.withColumn("before", before).withColumn("opens", F.col("before").isNotNull() & apart("t", "before", gap_ms))
     ev = ev.withColumn(
         "seg", F.sum(F.col("opens").cast("int")).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -76,7 +76,7 @@ def sessionize(
 
     by_time = Window.partitionBy("k").orderBy("b", "seg")
     segments = segments.withColumn("prev_last", F.lag("last_t").over(by_time))
-    starts = (F.col("seg") > 0) | F.col("prev_last").isNull() | _apart("first_t", "prev_last", gap_ms)
+    starts = (F.col("seg") > 0) | F.col("prev_last").isNull() | apart("first_t", "prev_last", gap_ms)
     segments = segments.withColumn("starts", starts).withColumn(
         "session_start",
         F.last(F.when(F.col("starts"), F.col("first_t")), ignorenulls=True).over(
