@@ -56,7 +56,7 @@ def test_junk_goes_and_prose_stays(spark):
     assert {r.doc_id for r in line_quality(frame(spark, texts)).collect() if r.kept} == {0, 1}
 
 
-def plain_dedup(rows, least=8, many=20):
+def plain_dedup(rows, least=8, many=20, short=4):
     """Every run of lines, longest common prefixes by comparison of all pairs of starts."""
     last = float("inf")
     texts = []
@@ -82,7 +82,7 @@ def plain_dedup(rows, least=8, many=20):
                     size += 1
                 if sum(len(WORD.findall(lines[x])) for x in filled[p:p + size]) >= least:
                     gone.update(filled[p:p + size])
-                elif holders[lines[i]] >= many:
+                elif holders[lines[i]] >= many and len(WORD.findall(lines[i])) >= short:
                     gone.add(i)
         left = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         out[(doc_id, left, len(filled), len(gone))] += 1
@@ -123,3 +123,42 @@ def test_short_lines_go_once_many_documents_hold_them(spark):
 
 def test_dedup_of_generated_documents(spark, small_dir):
     check_dedup(spark.read.parquet(f"{small_dir}/documents.parquet"))
+
+
+# Source code made up for the tests.
+C_FILE = """#include <stdio.h>
+
+static int total_%d(const int *values, size_t n) {
+    int sum = 0;
+    for (size_t i = %d; i < n; i++) {
+        if (values[i] > 0) {
+            sum += values[i] & 0x%x;
+        }
+    }
+    return sum;
+}
+"""
+
+PYTHON_FUNCTION = """def merged(left, right, *, key_%d=None):
+    out, i, j = [], 0, 0
+    while i < len(left) and j < len(right):
+        if left[i] <= right[j]:
+            out.append(left[i])
+            i += 1
+        else:
+            out.append(right[j])
+            j += %d
+    out[len(out):] = left[i:]
+    out[len(out):] = right[j:]
+    return {"n": len(out), "rows": out}
+"""
+
+
+def test_source_code_is_kept_whole(spark):
+    files = [C_FILE % (i, i, i) for i in range(25)] + [PYTHON_FUNCTION % (i, i) for i in range(25)]
+    docs = frame(spark, files)
+    assert all(r.kept for r in line_quality(docs).collect())
+    assert {r.text for r in with_clean_lines(docs).collect()} == set(files)
+    left = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    for i, text in enumerate(files[:25]):
+        assert [x for x in left[i].split("\n") if x.strip() == "}"] == [x for x in text.split("\n") if x.strip() == "}"]

@@ -11,9 +11,10 @@ begins a third of all suffixes does not bring them to one task.
 Lines that occur once in the corpus end every repeated run, so only the
 stretches between them are doubled and compared.
 
-Short runs repeat by chance, so they count only when many documents hold them.
-Every line of such a run is then held by as many documents, so single lines are
-compared for it.
+Shorter lines repeat by chance, so they count only when a good share of all
+documents holds them.  Lines of a few words, like the closing braces of source
+code, belong to the structure of a text and always stay, unless a longer run that
+repeats holds them.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ from visitlens.sources.tables import read_parquet_table
 
 #: A run of lines counts as repeated when it has at least so many words.
 LEAST_WORDS = 8
-#: A line that so many documents hold counts as repeated whatever its length.
+#: A line with fewer words counts as repeated when it has at least SHORT_WORDS and so large a share of all
+#: documents holds it, and no fewer than MANY_DOCUMENTS.
+SHORT_WORDS = 4
+MANY_SHARE = 0.001
 MANY_DOCUMENTS = 20
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -74,19 +78,22 @@ def shortest_runs(words: np.ndarray, stretch: np.ndarray, least: int) -> tuple[n
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           least_words: int = LEAST_WORDS, many: int = MANY_DOCUMENTS) -> DataFrame:
+                           least_words: int = LEAST_WORDS, short_words: int = SHORT_WORDS,
+                           many_share: float = MANY_SHARE) -> DataFrame:
     """Delete the lines of every run that stands earlier in the corpus; first copies stay.
 
     A run is one or more lines in a row, blank lines aside, with at least
-    ``least_words`` words, or any run that at least ``many`` documents hold.
-    Earlier means in a document with a smaller id, or before in the same document.  Returns all columns of ``docs`` with the text
-    changed, and ``lines`` and ``lines_removed`` (lines with words).  A NULL text
+    ``least_words`` words, or a line of at least ``short_words`` that a share of
+    ``many_share`` of all documents holds.  Earlier means in a document with a
+    smaller id, or before in the same document.  Returns all columns of ``docs``
+    with the text changed, and ``lines`` and ``lines_removed`` (lines with words).  A NULL text
     stays NULL and has no lines; a NULL id counts as the largest; rows that share
     an id do not delete each other's lines.  Existing columns called ``lines`` or
     ``lines_removed`` are replaced.
     """
     docs = docs.drop("lines", "lines_removed").withColumn(text_col, F.col(text_col).cast("string"))
-    n_bytes = text_bytes(docs, text_col)
+    n_bytes, n_docs = text_bytes(docs, text_col), docs.count()
+    many = max(MANY_DOCUMENTS, many_share * n_docs)
     blocks = in_blocks(docs, n_bytes)
     bits = bucket_bits(n_bytes // 64)
     counts = [T.StructField(name, T.LongType()) for name in ("lines", "lines_removed")]
@@ -134,7 +141,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         breaks = (np.diff(at) > 1) | (np.diff(docs_of[at]) != 0)
         stretch = np.concatenate([[0], np.cumsum(breaks)])[:len(at)]
         starts, lengths = shortest_runs(words[at], stretch, least_words)
-        short = np.flatnonzero((held[at] == 2) & (words[at] < least_words))
+        short = np.flatnonzero((held[at] == 2) & (words[at] < least_words) & (words[at] >= short_words))
         starts, lengths = np.concatenate([starts, short]), np.concatenate([lengths, np.ones(len(short), np.int64)])
         order = np.argsort(starts, kind="stable")
         starts, lengths = starts[order], lengths[order]

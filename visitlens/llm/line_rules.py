@@ -4,6 +4,9 @@ Every line is judged by itself: a menu or table row, markup debris, shouting, a
 word said over and over, a label without closing punctuation, or a legal or
 cookie notice.  Failing lines are removed.  A document goes when most of its
 words stood in such lines, when it is very short, or when it repeats itself.
+
+Source code is full of signs and of short lines.  Texts that mostly consist of
+indented lines and of lines closed like statements only lose notices.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ SHOUTED_WORDS = 4
 MOST_ECHOES = 0.4
 #: Shorter lines without closing punctuation are labels or menu entries.
 LABEL_WORDS = 4
+#: A text is source code when at least so many lines, and this share of all, are indented or end like statements.
+CODE_LINES = 3
+CODE_SHARE = 0.5
 
 #: Notices that are not content, in lower case.
 NOTICES = (
@@ -55,6 +61,7 @@ _CAPITALS = _table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _SMALL = _table("abcdefghijklmnopqrstuvwxyz")
 _CLOSING = _table(".!?:;,\"')]}")
 _CLOSING[0x80:] = True  # quotation marks and full stops of other scripts
+_STATEMENT_END = _table(";{}")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -97,6 +104,15 @@ def _seen_before(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     return first[which] != np.arange(len(own)), counts[which]
 
 
+def _is_code(data: np.ndarray, starts: np.ndarray, filled: np.ndarray, last_signs: np.ndarray, docs: np.ndarray,
+             count: int) -> np.ndarray:
+    """Which of ``count`` texts are source code, judged by their lines with words."""
+    first, second = data[starts[filled]], data[np.minimum(starts[filled] + 1, len(data) - 1)]
+    indented = (first == 0x09) | (first == 0x20) & ((second == 0x20) | (second == 0x09))
+    alike = np.bincount(docs[filled[indented | _STATEMENT_END[data[last_signs]]]], minlength=count)
+    return (alike >= CODE_LINES) & (alike >= CODE_SHARE * np.bincount(docs[filled], minlength=count))
+
+
 def judged(texts: Texts) -> Judged:
     """Judge every text of a batch."""
     words = words_of(texts)
@@ -138,6 +154,8 @@ def judged(texts: Texts) -> Judged:
     closed = np.zeros(len(starts), dtype=bool)
     closed[filled] = _CLOSING[data[words.ends[(first_word + line_words)[filled] - 1] - 1]]
     failed |= (line_words < LABEL_WORDS) & ~closed
+    failed &= ~_is_code(data, starts, filled, words.ends[(first_word + line_words)[filled] - 1] - 1, line_docs,
+                        count)[line_docs]
     lower = _LOWER[data].tobytes()
     for notice in NOTICES:
         at = lower.find(notice.encode())

@@ -4,7 +4,8 @@ A given rule names a host and the start of a path; it also covers the host's
 subdomains, and the longest rule that fits decides.  URLs that no rule covers are
 judged by what the covered ones have in common: FP-growth finds combinations of
 URL tokens that come with one verdict often and reliably enough.  Mined rules
-are indexed by one of their tokens, so a URL meets only rules it can fit.
+are indexed by their rarest token, so a URL meets few rules that do not fit it,
+and tokens that most URLs have lead to none.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from visitlens.sources.tables import read_parquet_table
 SUPPORT, CONFIDENCE = 0.01, 0.8
 
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
-_VERDICT = "verdict="
+#: Stands before a verdict among the tokens; no token has two slashes.
+_VERDICT = "//"
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,16 @@ def mined_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
         "confidence", "support")
 
 
+def by_rarest_token(rules: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each mined rule (column ``mined``) with the one of its tokens that the fewest rows of ``asked`` have."""
+    mined = rules.select(F.struct("confidence", F.size("tokens").alias("size"), "support", "verdict", "tokens")
+                         .alias("mined"))
+    often = asked.groupBy("token").count()
+    places = mined.select("mined", F.explode("mined.tokens").alias("token")).join(often, "token", "left")
+    return places.groupBy("mined").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token"))["token"].alias("token"))
+
+
 def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id", url_col: str = "url",
                 default: str = "allow") -> DataFrame:
     """A verdict for every URL.
@@ -90,10 +102,9 @@ def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     # Equal places are judged once, so a host with a third of all pages is no burden.
     places = parsed.select("host", "path", "given").distinct().withColumn("tokens", url_tokens())
     labelled = places.where("given IS NOT NULL").select("tokens", F.col("given.verdict").alias("verdict"))
-    index = mined_rules(labelled).select(F.array_min("tokens").alias("token"), F.struct(
-        "confidence", F.size("tokens").alias("size"), "support", "verdict", "tokens").alias("mined"))
-    met = places.where("given IS NULL").select("host", "path", "tokens", F.explode("tokens").alias("token")).join(
-        index, "token").where(F.size(F.array_except("mined.tokens", "tokens")) == 0)
+    asked = places.where("given IS NULL").select("host", "path", "tokens", F.explode("tokens").alias("token"))
+    met = asked.join(by_rarest_token(mined_rules(labelled), asked), "token").where(
+        F.size(F.array_except("mined.tokens", "tokens")) == 0)
     best = met.groupBy("host", "path").agg(F.max("mined").alias("mined"))
     return parsed.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("given.rule").alias("rule"),
