@@ -146,3 +146,27 @@ def test_text_that_looks_like_an_object_is_text(spark):
     df = spark.createDataFrame([('["{\\"a\\": 1}"]',), ('{"_airbyte_data": "{\\"a\\": 1}"}',)], "line string")
     held = df.select(F.explode(object_texts(F.col("line"))).alias("e"))
     assert held.count() == 1 and held.select(payload_keys(F.col("e")).alias("k")).first().k is None
+
+
+def test_objects_in_text_fields_keep_their_json_text(spark):
+    deep = "[" * 11 + "1.0" + "]" * 11
+    lines = [
+        '{"_airbyte_emitted_at": 1.50, "_airbyte_data": {"distinct_id": {"a": 1.50, "b": [1,  2.0, "x \\\\ \\u00e9", "q\\"1.5"]},'
+        ' "device_id" : [1, {"device":3e5}], "device": -0.0, "current_url": true, "referring_domain": {}}}',
+        '[{"_airbyte_data": {"distinct_id":\t{"a" :\t1}}}, {"_airbyte_data": {"device": "\\"device\\": {1.0}"}}]',
+        '{"_airbyte_data": {"other": {"device": {"x": 1}}, "device": "d", "current_url": %s}}' % deep,
+    ]
+    root = tempfile.mkdtemp(prefix="objects-")
+    os.makedirs(os.path.join(root, "2023", "04", "12"))
+    with open(os.path.join(root, "2023", "04", "12", "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines))
+    got = envelopes_from_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert got == read_raw_day(spark, root, 20230412).collect()
+    assert got[0]._airbyte_data.distinct_id.startswith('{"a": 1.50, "b": [1,  2.0')
+    assert got[3]._airbyte_data.current_url == deep
+
+
+def test_keys_that_begin_with_a_brace_keep_their_name(spark):
+    df = spark.createDataFrame([('{"_airbyte_data": {"{{utm}}": "{x}", " {": 1, "~{a": {"b": 1}}}',)], "line string")
+    keys = df.select(F.explode(object_texts(F.col("line"))).alias("e")).select(payload_keys(F.col("e")).alias("k"))
+    assert sorted(keys.first().k) == [" {", "{{utm}}", "~{a"]

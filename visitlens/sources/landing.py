@@ -5,8 +5,9 @@ A file whose name starts with ``_`` or ``.`` is still being written and is
 never read.  Lines are parsed the way Spark's JSON reader parses JSON-lines
 files: a blank line gives nothing, an object gives one envelope, an array of
 objects gives one envelope per element, and anything that is not valid JSON
-gives one all-NULL envelope.  Numbers keep the text they were written with.  Keys are case-sensitive, unknown keys are ignored and a
-payload that is not an object gives NULL payload fields.
+gives one all-NULL envelope.  Where text is expected, a number, object or array
+keeps the text it was written with.  Keys are case-sensitive, unknown keys are
+ignored and a payload that is not an object gives NULL payload fields.
 
 Lines can come from files (``read_landing_lines``) or from a table of lines
 that keeps the folder and file name of each line; both go through
@@ -74,6 +75,35 @@ def numbers_as_text(line: Column) -> Column:
     return F.when(line.rlike("[0-9][.eE]"), F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')).otherwise(line)
 
 
+def _nested(depth: int) -> str:
+    """Pattern of an object or array that holds up to ``depth`` levels of others."""
+    inner = f"|{_nested(depth - 1)}" if depth else ""
+    return rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}{inner})*+[}}\]]'
+
+
+# A text field whose value is an object or array.  A quoted name before a colon is always a key.
+_TEXT_KEY = rf'"(?:{"|".join(("_airbyte_emitted_at", *PAYLOAD_FIELDS))})"[ \t\r]*+:[ \t\r]*+'
+_NESTED_TEXT = _TEXT_KEY + _nested(12)
+
+
+def nested_as_text(line: Column) -> Column:
+    """The line with objects and arrays in text fields turned into strings of their JSON text.
+
+    ``from_json`` would write them anew, without white space and with other numbers.
+    """
+
+    def quoted(field: Column) -> Column:
+        value = F.regexp_replace(field, f"^{_TEXT_KEY}", "")
+        for sign, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\t", "\\t"), ("\r", "\\r")):
+            value = F.replace(value, F.lit(sign), F.lit(escaped))
+        return F.concat(F.regexp_extract(field, f"^{_TEXT_KEY}", 0), F.lit('"'), value, F.lit('"'))
+
+    fields = F.transform(F.regexp_extract_all(line, F.lit(_NESTED_TEXT), F.lit(0)), quoted)
+    between = F.split(line, _NESTED_TEXT)
+    whole = F.array_join(F.transform(between, lambda text, i: F.concat(text, F.coalesce(F.get(fields, i), F.lit("")))), "")
+    return F.when(line.rlike(_TEXT_KEY + r"[{\[]"), whole).otherwise(line)
+
+
 def parsed_envelopes(line: Column) -> Column:
     """Envelopes held by a line: an object gives one, an array of objects one per element.
 
@@ -81,7 +111,7 @@ def parsed_envelopes(line: Column) -> Column:
     object nor an array of objects.  The validity test comes first because
     ``from_json`` keeps the fields it read before a truncation.
     """
-    return F.when(json_type(line).isin("object", "array"), F.from_json(numbers_as_text(line), _ENVELOPES))
+    return F.when(json_type(line).isin("object", "array"), F.from_json(numbers_as_text(nested_as_text(line)), _ENVELOPES))
 
 
 def is_bad_line(line: Column) -> Column:
@@ -148,9 +178,13 @@ def line_status(line: Column, file_name: Column) -> Column:
     )
 
 
+# Stands before strings that begin with a brace; no text holds this noncharacter.
+_MARK = "\ufdd0"
+
+
 def _texts_marked(line: Column) -> Column:
-    """Valid JSON in which no string value begins with a brace, so that a brace tells an object."""
-    return F.regexp_replace(line, r'(?<!\\)"\s*\{', '"~{')
+    """Valid JSON in which no string begins with a brace, so that a brace tells an object."""
+    return F.regexp_replace(line, r'(?<!\\)"(\s*)\{', f'"{_MARK}$1{{')
 
 
 def object_texts(line: Column) -> Column:
@@ -163,7 +197,8 @@ def object_texts(line: Column) -> Column:
 def payload_keys(envelope_text: Column) -> Column:
     """Distinct keys of the envelope's ``_airbyte_data`` object, unescaped; NULL when not an object."""
     payload = F.get_json_object(_texts_marked(envelope_text), "$._airbyte_data")
-    return F.array_distinct(F.when(payload.startswith("{"), F.json_object_keys(payload)))
+    keys = F.transform(F.json_object_keys(payload), lambda key: F.replace(key, F.lit(_MARK), F.lit("")))
+    return F.array_distinct(F.when(payload.startswith("{"), keys))
 
 
 DECLARED_PAYLOAD_KEYS = PAYLOAD_FIELDS
