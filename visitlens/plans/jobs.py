@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.dates import folder_to_run_date, parse_run_date, run_date_int
@@ -252,6 +252,34 @@ def landing_days(spark: SparkSession, source) -> list[int]:
     return sorted(r[RUN_DATE] for r in days.collect())
 
 
+def _with_days_noted(frame: DataFrame, days: Sequence[int]) -> tuple[DataFrame, Callable[[], set[int]]]:
+    """``frame``, and a function that tells, once it was written, which of ``days`` had rows.
+
+    The days are noted as bits while the rows pass by, so nothing is read twice.
+    """
+
+    def place(day: int) -> int:
+        return (day // 10000 * 12 + day // 100 % 100) * 31 + day % 100
+
+    if not days:
+        return frame, set
+    first, width = place(min(days)), 62
+    here = F.expr(f"({RUN_DATE} div 10000 * 12 + {RUN_DATE} div 100 % 100) * 31 + {RUN_DATE} % 100 - {first}")
+    parts = range(0, place(max(days)) - first + 1, width)
+    bit = F.when(here.between(0, parts[-1] + width - 1), F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.pmod(here, F.lit(width)).cast("int")))
+    noted = Observation()
+    frame = frame.observe(noted, *[F.bit_or(F.when(here.between(k, k + width - 1), bit)).alias(f"from_{k}")
+                                   for k in parts])
+
+    def seen() -> set[int]:
+        bits = noted.get
+        at = {day: place(day) - first for day in days}
+        return {day for day, i in at.items() if (bits.get(f"from_{i // width * width}") or 0) >> i % width & 1}
+
+    return frame, seen
+
+
 def standardise_days(
     spark: SparkSession,
     source,
@@ -271,12 +299,12 @@ def standardise_days(
     if days is not None:
         all_lines = all_lines.where(F.col(LOAD_DAY).isin(*wanted))
     frame = standardise_by_folder(envelopes_from_lines(all_lines, keep=(LOAD_DAY,)))
-    filled = {r[RUN_DATE] for r in frame.select(RUN_DATE).distinct().collect()}
+    frame, filled = _with_days_noted(frame, run_days)
     written = write_partitions(frame, table, location=location)
     day_frame = spark.createDataFrame([(d,) for d in run_days], f"{RUN_DATE} int")
     stored = spark.read.table(table).where(F.col(RUN_DATE).isin(*run_days))
     failures = _day_failures(evaluate_by_day(stored, STANDARDISED_SUITE, days=day_frame))
-    for day in set(run_days) - filled:
+    for day in set(run_days) - filled():
         failures.setdefault(day, []).append(NO_ROWS)
     return run_days, written, failures
 
