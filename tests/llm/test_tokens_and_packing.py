@@ -39,14 +39,17 @@ def test_every_prefix_is_exact(spark, tokenizer_path, tokenizer):
         for n in range(len(text) + 1):
             expected = len(ids_of(tokenizer, text[:n]))
             assert tokens_up_to(text, row.piece_ends, row.piece_tokens, n, counter) == expected, text[:n]
-        for budget in range(row.n_tokens + 1):
-            cut = longest_within(row.piece_ends, row.piece_tokens, budget)
-            assert len(ids_of(tokenizer, text.encode()[:cut].decode())) <= budget
+        counts = [len(ids_of(tokenizer, text[:n])) for n in range(len(text) + 1)]
+        for budget in range(row.n_tokens + 2):
+            best = max(n for n, count in enumerate(counts) if count <= budget)
+            assert longest_within(text, row.piece_ends, row.piece_tokens, budget, counter) == best
 
 
 def test_documents_keep_their_prefix_counts(spark, small_dir):
-    rows = document_token_counts(spark, small_dir).collect()
-    assert rows
+    found = document_token_counts(spark, small_dir)
+    assert found.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit", "piece_ends", "piece_tokens"]
+    rows = found.collect()
+    assert rows and all(row.over_limit == (row.n_tokens > 512) for row in rows)
     for row in rows:
         assert (row.n_bytes, row.n_tokens) == ((row.piece_ends or [0])[-1], (row.piece_tokens or [0])[-1])
 

@@ -217,10 +217,21 @@ def tokens_up_to(text: str, ends: list[int], tokens: list[int], n_chars: int, co
     return before + counter.count(text.encode()[start:at].decode())
 
 
-def longest_within(ends: list[int], tokens: list[int], budget: int) -> int:
-    """Bytes of the longest prefix of whole pieces with at most ``budget`` tokens."""
+def longest_within(text: str, ends: list[int], tokens: list[int], budget: int, counter: PrefixCounter) -> int:
+    """Characters of the longest prefix of ``text`` with at most ``budget`` tokens.
+
+    Reads the document's table and one piece: no prefix that goes beyond the first
+    piece over the budget can be within it, while a longer prefix inside that piece
+    may have fewer tokens than a shorter one.
+    """
     k = int(np.searchsorted(tokens, budget, side="right"))
-    return ends[k - 1] if k else 0
+    start, before = (ends[k - 1], tokens[k - 1]) if k else (0, 0)
+    data = text.encode()
+    whole = len(data[:start].decode())
+    piece = data[start:ends[k]].decode() if k < len(ends) else ""
+    # No token has more bytes than the longest entry, so longer prefixes need not be tried.
+    piece = piece[:max(0, budget - before) * counter.longest]
+    return whole + next((n for n in range(len(piece), 0, -1) if before + counter.count(piece[:n]) <= budget), 0)
 
 
 def default_tokenizer() -> str:
@@ -259,6 +270,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: bytes, tokens, the table of counts at piece ends, and whether it is over the token limit."""
+    """Per document: bytes, tokens, whether it is over the token limit, and the table of counts at piece ends."""
     counts = prefix_token_counts(read_parquet_table(spark, sf_dir, "documents"), default_tokenizer())
-    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+                         "piece_ends", "piece_tokens")
