@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tests.llm.conftest import frame, sentence
-from visitlens.llm.personal_data import KINDS, personal_spans, reliabilities
+from visitlens.llm.personal_data import FAMILY_NAMES, GIVEN_NAMES, KINDS, personal_spans, reliabilities
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -77,3 +77,39 @@ def test_reliable_labelers_outvote_noise():
     private = reliabilities(counts)
     assert private["110"] > 0.9 and private["001"] < 0.1
     assert reliabilities({}) == {}
+
+
+def test_names_addresses_dates_and_passwords(spark):
+    """People and their details are made up; each text holds one detail or something alike that is none."""
+    rng = random.Random(21)
+
+    def word():
+        return sentence(rng, 1).capitalize() + "a"
+
+    private = {
+        "name": [lambda: f"{rng.choice(GIVEN_NAMES)} {word()}", lambda: f"{rng.choice(GIVEN_NAMES)} {rng.choice(FAMILY_NAMES)}",
+                 lambda: ("Dear ", f"{word()} {word()}"), lambda: ("signed, ", f"{word()} {rng.choice(FAMILY_NAMES)}")],
+        "address": [lambda: f"{rng.randint(1, 999)} {word()} Street", lambda: f"{word()}straße {rng.randint(1, 99)}",
+                    lambda: f"{rng.randint(1, 99)} rue de la {word()}"],
+        "date": [lambda: ("born ", f"{rng.randint(1, 28)}.{rng.randint(1, 12)}.19{rng.randint(10, 99)}"),
+                 lambda: ("date of birth: ", f"19{rng.randint(10, 99)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}")],
+        "password": [lambda: ("my password is ", sentence(rng, 1) + "x7!q"), lambda: ("pwd=", "Zz9" + sentence(rng, 1))],
+    }
+    harmless = [lambda: f"the {word()} {word()}", lambda: f"{word()} {word()}", lambda: "updated 2021-03-04",
+                lambda: "version 1.2.2020", lambda: f"on {word()}", lambda: "the password is", lambda: "12 streets"]
+    texts, expected = [], []
+    for i in range(900):
+        kind = rng.choice([*private, None, None, None, None])
+        made = rng.choice(private[kind] if kind else harmless)()
+        before, detail = made if isinstance(made, tuple) else ("", made)
+        start = sentence(rng, 6) + ", "
+        texts.append(f"{start}{before}{detail}, {sentence(rng, 6)}")
+        begin = len(start) + len(before)
+        expected.append((KINDS.index(kind), begin, begin + len(detail)) if kind else None)
+    rows = {r.doc_id: [(x.kind, x.start, x.end) for x in r.spans] for r in personal_spans(frame(spark, texts)).collect()}
+    for kind in private:
+        own = [i for i, x in enumerate(expected) if x and KINDS[x[0]] == kind]
+        found = sum(expected[i] in rows[i] for i in own)
+        assert found >= 0.9 * len(own), (kind, found, len(own))
+    clean = [i for i, x in enumerate(expected) if x is None]
+    assert sum(bool(rows[i]) for i in clean) <= 0.03 * len(clean)

@@ -1,13 +1,15 @@
 """Find personal data and secrets in texts with DataFrame functions alone.
 
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are
-found by pattern and checked by their digits.  Other long numbers and keys are
-only candidates, since no single sign tells whether they are private.  Several
-weak labelers vote on each: patterns, word lists for what stands before it, and
-the way it is quoted or assigned.  Expectation-maximisation over the counts of
-all vote combinations estimates how far each labeler can be trusted, without any
-labelled text.  The resulting probabilities train a classifier over the
-candidate's shape and surroundings, which decides.
+found by pattern and checked by their digits.  Everything else is only a
+candidate, since no single sign tells whether it is private: other long numbers
+and keys, and names of people, street addresses, dates and passwords.  Several
+weak labelers vote on each: patterns, gazetteers of names, word lists for what
+stands before it, and the way it is quoted or assigned.  Expectation-maximisation
+over the counts of all vote combinations estimates how far each labeler can be
+trusted, without any labelled text, for codes and for personal details apart.
+The resulting probabilities train a classifier over the candidate's shape and
+surroundings, which decides.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 
 from visitlens.sources.tables import read_parquet_table
 
-#: Kinds of spans in the order of ties; the last two come from the classifier.
-KINDS = ("email", "ip", "card", "phone", "number", "secret")
+#: Kinds of spans in the order of ties; those from ``number`` on come from the classifier.
+KINDS = ("email", "ip", "card", "phone", "number", "secret", "name", "address", "date", "password")
+
+_FIRST_DETAIL = KINDS.index("name")
 
 # Possessive quantifiers never give back what they took, so long runs cost linear time.
 _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -38,6 +42,35 @@ _PRIVATE_WORDS = ("token", "key", "secret", "password", "passwd", "pwd", "api",
                   "account", "iban", "phone", "tel", "call", "mobile", "ssn", "passport")
 _HARMLESS_WORDS = ("page", "order", "version", "isbn", "issn", "doi", "commit", "build", "year", "figure", "item")
 
+# Given names and family names that are common where English, German, French or Spanish is spoken.
+GIVEN_NAMES = tuple("""Alice Andrea Andreas Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christian Claire
+Claudia Daniel David Elena Elizabeth Emily Emma Francisco Franz Hans Helen Isabel Jack James Javier Jean Jennifer Jessica
+Johann John Jorge José Joseph Juan Julia Julie Jürgen Karl Katharina Klaus Laura Linda Lucas Luis Luise Manuel Margaret
+Maria Marie Mark Martin Mary Michael Miguel Monika Nicolas Olivia Oliver Patricia Paul Pedro Peter Petra Philippe Pierre
+Rafael Richard Robert Sabine Sarah Sofia Sophie Stefan Susan Teresa Thomas Ursula William Wolfgang""".split())
+FAMILY_NAMES = tuple("""Anderson Bauer Becker Bernard Brown Clark Davis Dubois Durand Fernández Fischer García Gómez
+González Hernández Hoffmann Jackson Johnson Jones Koch Lefebvre Lewis López Martin Martínez Meyer Miller Moore Moreau Müller
+Pérez Petit Richter Robinson Rodríguez Sánchez Schäfer Schmidt Schneider Schulz Smith Taylor Thompson Wagner Walker Weber
+White Williams Wilson Wolf Wright""".split())
+
+# Words that close a street's name, or open it.
+_STREETS = r"(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Court|Square|Boulevard|Blvd|Terrace|Way)"
+_ADDRESS = (rf"[0-9]{{1,5}}[a-z]?\x20(?:\p{{Lu}}\p{{Ll}}++\x20){{1,3}}{_STREETS}\b"
+            r"|\p{Lu}\p{Ll}*(?:straße|strasse|gasse|weg|platz|allee)\x20[0-9]{1,4}[a-z]?\b"
+            r"|[0-9]{1,4},?\x20(?:rue|avenue|place|boulevard)\x20(?:\p{Ll}{1,3}\x20){0,2}\p{Lu}\p{L}++"
+            r"|(?:Calle|Avenida|Plaza)\x20(?:\p{Ll}{1,3}\x20){0,2}\p{Lu}\p{L}++,?\x20[0-9]{1,4}\b")
+_DATE = r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}\b|[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
+_PASSWORD = r"(?<=(?:password|passwd|passcode|pwd|Password|Passwort)(?:[:=]|[:=]\x20|\x20is\x20))[^\x20\x09-\x0D\"',;]{4,}"
+_NAME = r"(?!(?:Dear|Hello|Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|The)\b)\p{Lu}\p{Ll}++(?:\x20\p{Lu}\.)?(?:[\x20-]\p{Lu}\p{Ll}++){1,3}"
+_DETAIL = rf"(?<![\p{{L}}0-9])(?:{_ADDRESS}|{_DATE}|{_PASSWORD}|{_NAME})"
+
+# Words that announce a person's details, and words that something else follows.
+_PERSONAL_WORDS = ("mr", "mrs", "ms", "miss", "dr", "herr", "frau", "monsieur", "madame", "señor", "señora", "dear",
+                   "name", "named", "patient", "contact", "signed", "born", "birth", "birthday", "dob", "geboren", "né",
+                   "née", "nacido", "address", "lives at", "living at", "resident", "password", "passwd", "pwd")
+_IMPERSONAL_WORDS = ("the", "of", "in", "at", "on", "since", "until", "updated", "published", "released", "version", "page",
+                     "by the", "university", "company")
+
 #: Probability from which a candidate counts as private.
 PRIVATE = 0.5
 _ROUNDS = 50
@@ -118,7 +151,8 @@ def with_candidates(texts: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     texts = texts.withColumn("found", F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0)))
     texts = texts.withColumn("between", F.when(F.size("found") > 0, F.split("text", _CANDIDATE, -1)).otherwise(none))
-    placed = F.filter(_placed(F.col("found"), F.col("between")), lambda span: span["value"].rlike("[0-9]") & ~F.exists(
+    placed = F.filter(_placed(F.col("found"), F.col("between")), lambda span: span["value"].rlike("[0-9]") & ~span["value"].rlike(
+        f"^(?:{_DATE})$") & ~F.exists(
         "known", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"])))
 
     def describe(span: Column) -> Column:
@@ -148,10 +182,53 @@ def with_candidates(texts: DataFrame) -> DataFrame:
     return texts.withColumn("candidates", F.transform(placed, describe)).drop("found", "between")
 
 
+def with_details(texts: DataFrame) -> DataFrame:
+    """Add ``details``: names of people, addresses, dates and passwords outside the known spans, like ``candidates``.
+
+    Capitals in a row are common, so they are a candidate only with a known name or after a title.
+    """
+    none = F.array().cast("array<string>")
+    texts = texts.withColumn("found", F.regexp_extract_all("text", F.lit(_DETAIL), F.lit(0)))
+    texts = texts.withColumn("between", F.when(F.size("found") > 0, F.split("text", _DETAIL, -1)).otherwise(none))
+    given, family = (F.array(*map(F.lit, names)) for names in (GIVEN_NAMES, FAMILY_NAMES))
+    last_words = r"\b(?:{})\b[^\p{{L}}0-9]*$"
+
+    def kind_of(value: Column, before: Column) -> Column:
+        # The pattern's order: what is neither address, date nor password is a name.
+        return F.when(value.rlike(f"^(?:{_ADDRESS})$"), 7).when(value.rlike(f"^(?:{_DATE})$"), 8).when(
+            before.rlike(r"(?:password|passwd|passcode|pwd|passwort)(?:[:=]|[:=] | is )$"), 9).otherwise(6)
+
+    def describe(span: Column) -> Column:
+        value, before = span["value"], F.lower(span["before"])
+        kind, parts = kind_of(value, before), F.split(value, "[ -]")
+        announced = before.rlike(last_words.format("|".join(_PERSONAL_WORDS)))
+        is_name = kind == 6
+        first, last = F.array_contains(given, F.get(parts, F.lit(0))), F.arrays_overlap(family, parts)
+        votes = F.concat(
+            F.when(kind.isin(7, 9), "1").otherwise("-"),
+            F.when(announced, "1").when(before.rlike(last_words.format("|".join(_IMPERSONAL_WORDS))), "0").when(
+                kind == 8, "0").otherwise("-"),
+            # A name that is not listed may still be one.
+            F.when(is_name & first, "1").otherwise("-"),
+            F.when(is_name & last, "1").otherwise("-"))
+        traits = F.array(
+            F.concat(F.lit("detail "), kind.cast("string"), F.lit(" announced "), announced.cast("string")),
+            F.concat(F.lit("names "), (is_name & first).cast("string"), (is_name & last).cast("string")),
+            F.concat(F.lit("words "), F.least(F.size(parts), F.lit(4)).cast("string")))
+        return F.struct(span["start"].alias("start"), kind.alias("kind"), span["end"].alias("end"),
+                        votes.alias("votes"), traits.alias("traits"))
+
+    outside = F.filter(_placed(F.col("found"), F.col("between")), lambda span: ~F.exists(
+        "known", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"])))
+    likely = F.filter(F.transform(outside, describe), lambda span: span["votes"].contains("1") | (span["kind"] == 8))
+    return texts.withColumn("details", likely).drop("found", "between")
+
+
 def reliabilities(counts: dict[str, float]) -> dict[str, float]:
     """Probability of each vote combination that its candidates are private.
 
-    Votes are "1", "0" or "-" for no opinion, one character for each labeler.
+    Votes are "1", "0" or "-" for no opinion, one character for each labeler.  Most
+    labelers know a few kinds of candidates only, so their silence counts for nothing.
     Expectation-maximisation with two classes and independent labelers starts
     from the majority of votes.
     """
@@ -174,7 +251,7 @@ def reliabilities(counts: dict[str, float]) -> dict[str, float]:
         for votes in counts:
             odds = math.log(share / (1 - share)) + sum(
                 math.log(given[i, vote, 1] / mass[1]) - math.log(given[i, vote, 0] / mass[0])
-                for i, vote in enumerate(votes))
+                for i, vote in enumerate(votes) if vote != "-")
             private[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return private
 
@@ -201,18 +278,28 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    described = with_candidates(with_known_spans(texts))
+    described = with_details(with_candidates(with_known_spans(texts)))
+    described = described.withColumn("candidates", F.concat("candidates", F.filter("details", lambda detail: ~F.exists(
+        "candidates", lambda code: (code["start"] < detail["end"]) & (detail["start"] < code["end"])))))
     # Votes and traits have few values each, so their combinations are few whatever the input.
-    rows = [(r.votes, r.traits, float(r["count"])) for r in described.select(F.explode("candidates").alias("c")).groupBy(
-        F.col("c.votes").alias("votes"), F.col("c.traits").alias("traits")).count().collect()]
-    counts: dict[str, float] = defaultdict(float)
-    for votes, _, n in rows:
-        counts[votes] += n
-    weights = trait_weights(rows, reliabilities(dict(counts)))
-    odds = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
+    rows = described.select(F.explode("candidates").alias("c")).groupBy(
+        (F.col("c.kind") >= _FIRST_DETAIL).alias("detail"), F.col("c.votes").alias("votes"),
+        F.col("c.traits").alias("traits")).count().collect()
+    weights, base = {}, []
+    for group in (False, True):
+        own = [(r.votes, r.traits, float(r["count"])) for r in rows if r.detail == group]
+        counts: dict[str, float] = defaultdict(float)
+        for votes, _, n in own:
+            counts[votes] += n
+        found = trait_weights(own, reliabilities(dict(counts)))
+        base.append(found.pop(""))
+        weights |= found
+    odds = F.create_map(*(F.lit(x) for item in weights.items() for x in item)) if weights else F.create_map(
+        F.lit(""), F.lit(0.0))
 
     def is_private(span: Column) -> Column:
-        total = F.aggregate(span["traits"], F.lit(weights[""]), lambda s, trait: s + F.coalesce(
+        start = F.when(span["kind"] >= _FIRST_DETAIL, F.lit(base[1])).otherwise(F.lit(base[0]))
+        total = F.aggregate(span["traits"], start, lambda s, trait: s + F.coalesce(
             F.element_at(odds, trait), F.lit(0.0)))
         return total >= math.log(PRIVATE / (1 - PRIVATE))
 
