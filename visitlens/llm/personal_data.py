@@ -62,7 +62,9 @@ _ADDRESS = (rf"[0-9]{{1,5}}[a-z]?\x20(?:\p{{Lu}}\p{{Ll}}++\x20){{1,3}}{_STREETS}
 _DATE = r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}\b|[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
 _PASSWORD = r"(?<=(?:password|passwd|passcode|pwd|Password|Passwort)(?:[:=]|[:=]\x20|\x20is\x20))[^\x20\x09-\x0D\"',;]{4,}"
 _NAME = r"(?!(?:Dear|Hello|Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|The)\b)\p{Lu}\p{Ll}++(?:\x20\p{Lu}\.)?(?:[\x20-]\p{Lu}\p{Ll}++){1,3}"
-_DETAIL = rf"(?<![\p{{L}}0-9])(?:{_ADDRESS}|{_DATE}|{_PASSWORD}|{_NAME})"
+# All of them but passwords begin with a digit or a capital, which is the quickest thing to test.
+_DETAIL = rf"(?=[0-9A-ZÀ-Þ])(?<![\p{{L}}0-9])(?:{_ADDRESS}|{_DATE}|{_NAME})"
+_DETAIL_OR_PASSWORD = rf"{_PASSWORD}|{_DETAIL}"
 
 # Words that announce a person's details, and words that something else follows.
 _PERSONAL_WORDS = ("mr", "mrs", "ms", "miss", "dr", "herr", "frau", "monsieur", "madame", "señor", "señora", "dear",
@@ -188,8 +190,11 @@ def with_details(texts: DataFrame) -> DataFrame:
     Capitals in a row are common, so they are a candidate only with a known name or after a title.
     """
     none = F.array().cast("array<string>")
-    texts = texts.withColumn("found", F.regexp_extract_all("text", F.lit(_DETAIL), F.lit(0)))
-    texts = texts.withColumn("between", F.when(F.size("found") > 0, F.split("text", _DETAIL, -1)).otherwise(none))
+    secret = F.col("text").rlike(r"(?:password|passwd|passcode|pwd|Password|Passwort)(?::|=| is )")
+    texts = texts.withColumn("found", F.when(secret, F.regexp_extract_all(
+        "text", F.lit(_DETAIL_OR_PASSWORD), F.lit(0))).otherwise(F.regexp_extract_all("text", F.lit(_DETAIL), F.lit(0))))
+    texts = texts.withColumn("between", F.when(F.size("found") == 0, none).when(
+        secret, F.split("text", _DETAIL_OR_PASSWORD, -1)).otherwise(F.split("text", _DETAIL, -1)))
     given, family = (F.array(*map(F.lit, names)) for names in (GIVEN_NAMES, FAMILY_NAMES))
     last_words = r"\b(?:{})\b[^\p{{L}}0-9]*$"
 
@@ -282,12 +287,13 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = described.withColumn("candidates", F.concat("candidates", F.filter("details", lambda detail: ~F.exists(
         "candidates", lambda code: (code["start"] < detail["end"]) & (detail["start"] < code["end"])))))
     # Votes and traits have few values each, so their combinations are few whatever the input.
-    rows = described.select(F.explode("candidates").alias("c")).groupBy(
+    # An outer explode keeps Spark from computing the candidates once more in a filter of its own.
+    rows = described.select(F.explode_outer("candidates").alias("c")).groupBy(
         (F.col("c.kind") >= _FIRST_DETAIL).alias("detail"), F.col("c.votes").alias("votes"),
         F.col("c.traits").alias("traits")).count().collect()
     weights, base = {}, []
     for group in (False, True):
-        own = [(r.votes, r.traits, float(r["count"])) for r in rows if r.detail == group]
+        own = [(r.votes, r.traits, float(r["count"])) for r in rows if r.votes is not None and r.detail == group]
         counts: dict[str, float] = defaultdict(float)
         for votes, _, n in own:
             counts[votes] += n
