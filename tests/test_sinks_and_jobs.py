@@ -369,3 +369,24 @@ def test_curation_with_own_labels_and_suite(spark):
     assert curate_job(spark, config.standardised_table, "2023-04-12", _name(), rules=rules, suite=own).gate == "pass"
     with pytest.raises(JobFailed, match="labels"):
         curate_job(spark, config.standardised_table, "2023-04-12", _name(), suite=own)
+
+
+def test_jobs_started_by_name_use_the_configured_rules_checks_and_partitions(spark, tmp_path):
+    from visitlens.functions.referrer import Rule
+    from visitlens.quality.checks import VALID_VALUES, Check
+    from visitlens.sinks.tables import partition_columns
+
+    line = '{"_airbyte_data": {"distinct_id": "%s", "device": "%s", "referring_domain": "%s"}}'
+    rows = [("2023/04/12", "a.jsonl", line % x) for x in (("v", "iPhone", "news"), ("w", "Mac", "mail"))]
+    landing = spark.createDataFrame(rows, "load_day string, file_name string, line string")
+    labels = ("press", "rest")
+    config = JobConfig(
+        landing, _name(), _name(), str(tmp_path / "s"), str(tmp_path / "c"),
+        rules=(Rule("contains", "news", "press"), Rule("fallback", None, "rest")),
+        standardised_suite=(Check("devices", VALID_VALUES, column="device", valid_values=("iPhone", "Mac")),),
+        curated_suite=(Check("labels", VALID_VALUES, column="domain_of_interest", valid_values=labels),),
+        standardised_partitions=("_run_date", "device"), curated_partitions=("_run_date", "domain_of_interest"))
+    standardised, curated = daily_load(spark, 20230412, config)
+    assert [r["check_name"] for r in standardised.report + curated.report] == ["devices", "labels"]
+    assert {r.domain_of_interest for r in spark.read.table(config.curated_table).collect()} == set(labels)
+    assert partition_columns(spark, config.standardised_table) == ["_run_date", "device"]

@@ -185,7 +185,10 @@ def curate_job(
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Where a job reads and writes: the landing source and both tables."""
+    """Where a job reads and writes, and the checks, rules and partitions it uses.
+
+    ``rules`` with labels of their own need a ``curated_suite`` that allows those labels.
+    """
 
     landing: object
     standardised_table: str
@@ -193,6 +196,11 @@ class JobConfig:
     standardised_location: str | None = None
     curated_location: str | None = None
     fmt: str = "parquet"
+    rules: Sequence[Rule] = DEFAULT_RULES
+    standardised_suite: Sequence[Check] = STANDARDISED_SUITE
+    curated_suite: Sequence[Check] = CURATED_SUITE
+    standardised_partitions: Sequence[str] = (RUN_DATE,)
+    curated_partitions: Sequence[str] = (RUN_DATE,)
 
 
 def run_task(spark: SparkSession, task: str, execution_date: str, config: JobConfig) -> JobResult:
@@ -200,10 +208,12 @@ def run_task(spark: SparkSession, task: str, execution_date: str, config: JobCon
     day = dt.date.fromisoformat(execution_date)
     if task == "standardise":
         return standardise_job(spark, config.landing, day, config.standardised_table, config.standardised_location,
-                               fmt=config.fmt)
+                               fmt=config.fmt, suite=config.standardised_suite,
+                               partition_by=config.standardised_partitions)
     if task == "curate":
         return curate_job(spark, config.standardised_table, day, config.curated_table, config.curated_location,
-                          fmt=config.fmt)
+                          rules=config.rules, fmt=config.fmt, suite=config.curated_suite,
+                          partition_by=config.curated_partitions)
     raise UnknownTaskError(f"unknown task {task!r}; expected 'standardise' or 'curate'")
 
 
@@ -357,7 +367,8 @@ def backfill(
             spark, config.landing, config.standardised_table, config.standardised_location, group
         )
         curated, cur_failures = curate_many(
-            spark, config.standardised_table, group_days, config.curated_table, config.curated_location
+            spark, config.standardised_table, group_days, config.curated_table, config.curated_location,
+            config.rules, config.curated_suite
         )
         run_days += group_days
         std_rows += written
