@@ -31,6 +31,8 @@ REMEMBERED_TOKENS = 6_000_000
 
 #: Pieces handed to the tokenizer as one text; it is fastest on short ones.
 _JOINED = 64
+#: Texts encoded in one call; what the tokenizer returns takes a hundred bytes a token until it is read.
+_AT_ONCE = 128
 
 _MAY_BE_SPACE = _IS_SPACE.copy()
 _MAY_BE_SPACE[0x1C:0x20] = True
@@ -100,8 +102,8 @@ class PieceEncoder:
         self.ids = np.concatenate([self.ids, ids])
 
     def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in found]
+        return [np.array(x.ids, dtype=np.uint32) for k in range(0, len(texts), _AT_ONCE)
+                for x in self.tokenizer.encode_batch(texts[k:k + _AT_ONCE], add_special_tokens=False)]
 
     def _distinct(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                   blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
