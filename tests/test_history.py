@@ -10,14 +10,17 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 from visitlens.jobs import history
+from visitlens.jobs.common import LABEL_SQL
 from visitlens.operators.asof import with_latest_before
-from visitlens.plans import erase, profiles
+from visitlens.plans import compact, erase, profiles
+from visitlens.plans.compact import compact_days, day_files
 from visitlens.plans.curate import curate_days
 from visitlens.plans.erase import erase_visitors
 from visitlens.plans.profiles import ProfileTables, merge_day, read_profiles
 from visitlens.plans.publish import PublishTables, publish_days
+from visitlens.plans.summaries import every_span, summarise_days, visitors_in_spans
 from visitlens.quality.checks import NULL_SHARE, STANDARDISED_SUITE, Check, evaluate_by_day
 from visitlens.schemas import STANDARDISED_SCHEMA
 from visitlens.sinks.tables import widen_table, write_partitions
@@ -221,6 +224,89 @@ def test_a_widened_table_keeps_its_files(spark, tmp_path):
     assert got == {(day, None) for day in range(20230401, 20230406)} | {(20230406, "buy")}
 
 
+# ---------------------------------------------------------------- compaction
+
+def scattered(spark, tmp_path):
+    """A table whose first three days lie in six files each, and the last one in a single file."""
+    table = name("scattered")
+    days = spark.read.parquet(os.path.join(data_root(), "odd", "standardised_web_events.parquet"))
+    days = days.where("_run_date <= 20230404")
+    write_partitions(days.where("_run_date < 20230404").repartition(6), table, location=str(tmp_path / "rows"))
+    write_partitions(days.where("_run_date = 20230404").repartition(1), table)
+    return table, days
+
+
+def assert_compacted(spark, table, days):
+    assert {r.files for r in day_files(spark, table).collect()} == {1}
+    stored = spark.read.table(table).select(*days.columns)
+    assert stored.exceptAll(days).count() == days.exceptAll(stored).count() == 0
+
+
+def test_compaction_leaves_one_file_a_day_and_compact_days_alone(spark, tmp_path):
+    table, days = scattered(spark, tmp_path)
+    before = files_of(tmp_path / "rows")
+    assert len(before) == 19
+    assert compact_days(spark, table, str(tmp_path / "plan")) == [20230401, 20230402, 20230403]
+    assert_compacted(spark, table, days)
+    assert {x for x in before if "20230404" in x} <= files_of(tmp_path / "rows")
+    assert compact_days(spark, table, str(tmp_path / "next")) == []
+
+
+def test_a_large_day_keeps_several_files(spark, tmp_path):
+    table, days = scattered(spark, tmp_path)
+    size = day_files(spark, table).where("_run_date = 20230401").first().bytes
+    compact_days(spark, table, str(tmp_path / "plan"), file_bytes=size // 2)
+    assert all(r.files <= 3 for r in day_files(spark, table).collect())
+    assert spark.read.table(table).count() == days.count()
+
+
+def test_a_stopped_compaction_is_run_again(spark, tmp_path, monkeypatch):
+    table, days = scattered(spark, tmp_path)
+
+    def stopped(df, table):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (_run_date = 20230402)")
+        raise RuntimeError("stopped while partitions were moved")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(compact, "write_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            compact_days(spark, table, str(tmp_path / "plan"))
+    assert compact_days(spark, table, str(tmp_path / "plan")) == [20230401, 20230402, 20230403]
+    assert_compacted(spark, table, days)
+    assert compact_days(spark, table, str(tmp_path / "plan")) == []
+
+
+# ----------------------------------------------------------------- summaries
+
+def test_visitors_of_every_span_within_five_percent(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    found = history.visitors_in_any_span(spark, data_dir)
+    assert found.columns == ["first_date", "last_date", "domain_of_interest", "visitors"]
+    _, exact = duckdb_rows(data_dir, f"""
+        WITH e AS (SELECT DISTINCT _run_date, {LABEL_SQL} AS source, distinct_id FROM standardised_web_events),
+             d AS (SELECT DISTINCT _run_date AS day FROM e)
+        SELECT a.day, b.day, CASE WHEN GROUPING(source) = 1 THEN 'all' ELSE source END, count(DISTINCT distinct_id) AS n
+        FROM d a JOIN d b ON a.day <= b.day JOIN e ON _run_date BETWEEN a.day AND b.day
+        GROUP BY GROUPING SETS ((a.day, b.day, source), (a.day, b.day)) HAVING n > 0""")
+    got = {tuple(r)[:3]: r.visitors for r in found.collect()}
+    assert set(got) == {tuple(r[:3]) for r in exact}
+    assert all(abs(got[a, b, source] - n) <= 0.05 * n for a, b, source, n in exact)
+
+
+def test_a_reloaded_day_replaces_only_its_own_summaries(spark, tmp_path):
+    table = name("summaries")
+    first = [("a", None, "abc", 1, 20230401), ("", None, "abc", 1, 20230401), (None, None, None, 1, 20230401),
+             ("a", None, "$direct", 1, 20230403), ("b", None, "abc", 1, 20230403)]
+    summarise_days(events(spark, first), table, location=str(tmp_path / "summaries"))
+    before = {x for x in files_of(tmp_path / "summaries") if "20230401" in x}
+    summarise_days(events(spark, [("c", None, "abc", 1, 20230403)]), table)
+    assert before <= files_of(tmp_path / "summaries")
+    stored = spark.read.table(table)
+    got = {tuple(r) for r in visitors_in_spans(stored, every_span(stored)).collect()}
+    assert got == {(20230401, 20230401, "abc", 2), (20230401, 20230401, "all", 2), (20230403, 20230403, "abc", 1),
+                   (20230403, 20230403, "all", 1), (20230401, 20230403, "abc", 3), (20230401, 20230403, "all", 3)}
+
+
 # --------------------------------------------------------------- as-of lookup
 
 times = st.one_of(st.none(), st.integers(-20, 60), st.sampled_from([-2**63, 2**63 - 1]))

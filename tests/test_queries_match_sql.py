@@ -66,6 +66,7 @@ PAIRS = [
     (behaviour.sessionize_visitors, behaviour.SESSIONIZE_VISITORS_SQL),
     (behaviour.page_transitions_by_source, behaviour.PAGE_TRANSITIONS_BY_SOURCE_SQL),
     (behaviour.identity_stitch_components, behaviour.IDENTITY_STITCH_COMPONENTS_SQL),
+    (behaviour.people_ranking_by_source, behaviour.PEOPLE_RANKING_BY_SOURCE_SQL),
     (streams.stream_latest_per_visitor, streams.STREAM_LATEST_PER_VISITOR_SQL),
     (streams.stream_source_counts, streams.STREAM_SOURCE_COUNTS_SQL),
     (streams.stream_dedup_redeliveries, streams.STREAM_DEDUP_REDELIVERIES_SQL),
@@ -117,3 +118,12 @@ def test_history_gaps_on_a_partial_history(spark, tmp_path):
     result = quality.curated_history_gaps(spark, partial)
     assert result.count() == 27
     assert_same_rows(result, partial, quality.CURATED_HISTORY_GAPS_SQL)
+
+
+def test_near_misses_with_letters_outside_ascii(spark, tmp_path):
+    values = ["$D\u0130RECT", "OPENSEA.\u0130o", "\u0130", "\u03a3ABC\u03a3", "$direct"]
+    spark.createDataFrame([(v, 20230401) for v in values], "referring_domain string, _run_date int").write.parquet(
+        str(tmp_path / "standardised_web_events.parquet"))
+    found = reports.referrer_near_misses(spark, str(tmp_path))
+    assert found.count() == 3
+    assert_same_rows(found, str(tmp_path), reports.REFERRER_NEAR_MISSES_SQL)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.dates import epoch_day
 from visitlens.functions.referrer import DEFAULT_LABELS, classify
-from visitlens.jobs.common import LABEL_SQL, standardised
+from visitlens.jobs.common import LABEL_SQL, LATEST_ORDER_SQL, standardised
 from visitlens.operators.components import connected_components
+from visitlens.operators.dedup import latest_per_visitor
+from visitlens.operators.ranking import dense_rank_by
 from visitlens.operators.sessions import sessionize
 from visitlens.operators.transitions import page_steps
-from visitlens.schemas import STANDARDISED_COLUMNS
+from visitlens.plans.curate import LABEL
+from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
 
 
 def sessionize_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,36 @@ SELECT v AS identity, min(w) AS cluster_id, count(*) AS cluster_size FROM r GROU
 """
 
 
+def people_ranking_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sources ranked by people: all devices and the account of one person count once."""
+    events = standardised(spark, data_dir).where(F.col("distinct_id").isNotNull()).select(
+        RUN_DATE, "distinct_id", "referring_domain", "event_processed_timestamp", "airbyte_emitted_at_timestamp")
+    person = identity_stitch_components(spark, data_dir).select(
+        F.col("identity").alias("distinct_id"), F.col("cluster_id").alias("person"))
+    # One row a visitor and day is left before people are looked up, so a busy visitor is no hot key.
+    visitors = latest_per_visitor(events).join(person, "distinct_id")
+    ids = visitors.groupBy(RUN_DATE, "person").agg(F.count(F.lit(1)).alias("ids"))
+    kept = latest_per_visitor(visitors, visitor="person").join(ids, [RUN_DATE, "person"])
+    counts = kept.groupBy(RUN_DATE, classify(F.col("referring_domain")).alias(LABEL)).agg(
+        F.count(F.lit(1)).alias("people"), F.sum("ids").alias("visitor_ids"))
+    return dense_rank_by(counts, "people", [RUN_DATE]).select(RUN_DATE, LABEL, "people", "rank", "visitor_ids")
+
+
+PEOPLE_RANKING_BY_SOURCE_SQL = f"""
+WITH p AS ({IDENTITY_STITCH_COMPONENTS_SQL}), e AS (
+  SELECT s.*, cluster_id AS person FROM standardised_web_events s JOIN p ON identity = distinct_id
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY _run_date, person ORDER BY {LATEST_ORDER_SQL}) AS rn FROM e
+), n AS (SELECT _run_date, person, count(DISTINCT distinct_id) AS ids FROM e GROUP BY ALL), c AS (
+  SELECT _run_date, {LABEL_SQL} AS domain_of_interest, count(*) AS people, CAST(sum(ids) AS BIGINT) AS visitor_ids
+  FROM k JOIN n USING (_run_date, person) WHERE rn = 1 GROUP BY ALL
+)
+SELECT _run_date, domain_of_interest, people,
+       CAST(dense_rank() OVER (PARTITION BY _run_date ORDER BY people DESC) AS INT) AS rank, visitor_ids
+FROM c
+"""
+
+
 def bounce_rate_by_entry_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of session start and entry source: sessions, single-event sessions (bounces),
     bounce rate, events per session and mean session length."""

@@ -1,4 +1,4 @@
-"""Jobs that maintain stored history: visitor profiles, checked publishing and a table that gains columns."""
+"""Jobs that maintain stored history: visitor profiles and summaries, checked publishing and a table that gains columns."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from visitlens.plans.jobs import curate_many
 from visitlens.plans.profiles import ProfileTables, merge_day, read_profiles
 from visitlens.plans.publish import PublishTables, publish_days
 from visitlens.plans.standardise import standardise_by_folder
+from visitlens.plans.summaries import every_span, summarise_days, visitors_in_spans
 from visitlens.plans.workspace import new_workspace
 from visitlens.quality.checks import NULL_SHARE, STANDARDISED_SUITE, Check, enforce, evaluate_by_day
 from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
@@ -104,3 +105,12 @@ SELECT p.distinct_id AS distinct_id, p.device_id AS device_id, p.referring_domai
        d AS _run_date
 FROM r
 """
+
+
+def visitors_in_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors each source brought in every span of days, estimated from stored daily summaries."""
+    ws = new_workspace(spark, "spans")
+    table = ws.table("summaries")
+    summarise_days(standardised(spark, data_dir), table, location=ws.path("summaries"))
+    summaries = spark.read.table(table)
+    return visitors_in_spans(summaries, every_span(summaries))

@@ -149,7 +149,8 @@ _EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 def referrer_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrers that fall to 'other' only because of case or stray white space."""
     df = with_source(standardised(spark, data_dir).select(RUN_DATE, "referring_domain"))
-    cleaned = F.lower(F.regexp_replace(F.col("referring_domain"), _EDGE_SPACE, ""))
+    # The dotted capital I is the one letter that would become two characters.
+    cleaned = F.lower(F.translate(F.regexp_replace(F.col("referring_domain"), _EDGE_SPACE, ""), "\u0130", "i"))
     misses = df.where(F.col(LABEL) == "other").withColumn("would_be", classify(cleaned)).where(
         F.col("would_be") != "other"
     )
