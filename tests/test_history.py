@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
-from visitlens.jobs import history
+from visitlens.jobs import history, loads
 from visitlens.jobs.common import LABEL_SQL
 from visitlens.operators.asof import with_latest_before
 from visitlens.plans import compact, erase, profiles
@@ -326,3 +326,22 @@ def test_latest_before_against_plain_python(spark, asked, known):
         best = min(fits, default=None)
         want.append((i, k, t, best and best[1], best and -best[0]))
     assert sorted(map(tuple, found.collect())) == want
+
+
+# ------------------------------------------------------- rules and checks of one's own
+
+def test_a_source_with_few_visitors_fails_its_job_and_shows_in_the_report(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    found = {(r.job, r.check_name): r.outcome for r in loads.daily_load_with_own_checks(spark, data_dir, least=10**9).collect()}
+    assert [key for key, outcome in found.items() if outcome == "fail"] == [("curate", "curated_count_min")]
+
+
+def test_a_day_without_rows_is_not_ranked(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    for part in ("raw_event_lines", "referrer_rules"):
+        rows = spark.read.parquet(os.path.join(source, f"{part}.parquet"))
+        rows = rows.withColumn("line", F.lit(" ")) if "line" in rows.columns else rows
+        rows.write.parquet(str(tmp_path / f"{part}.parquet"))
+    found = loads.daily_load_with_own_checks(spark, str(tmp_path)).collect()
+    assert {(r.job, r.check_name, r.outcome) for r in found} == {
+        ("standardise", "standardised_types", "pass"), ("standardise", "standardised_not_empty", "fail")}

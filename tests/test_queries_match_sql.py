@@ -63,6 +63,8 @@ PAIRS = [
     (loads.standardise_with_masking, loads.STANDARDISE_WITH_MASKING_SQL),
     (loads.rerun_days_with_late_files, loads.RERUN_DAYS_WITH_LATE_FILES_SQL),
     (loads.create_partitioned_table, loads.CREATE_PARTITIONED_TABLE_SQL),
+    (loads.daily_load_with_own_checks, loads.DAILY_LOAD_WITH_OWN_CHECKS_SQL),
+    (loads.backfill_with_new_rules, loads.BACKFILL_WITH_NEW_RULES_SQL),
     (behaviour.sessionize_visitors, behaviour.SESSIONIZE_VISITORS_SQL),
     (behaviour.page_transitions_by_source, behaviour.PAGE_TRANSITIONS_BY_SOURCE_SQL),
     (behaviour.identity_stitch_components, behaviour.IDENTITY_STITCH_COMPONENTS_SQL),

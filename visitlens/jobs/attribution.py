@@ -86,7 +86,7 @@ def curate_with_rule_set(spark: SparkSession, data_dir: str, rule_set: str = "ch
     return ranked.select(RUN_DATE, "label", COUNT, "rank")
 
 
-def _rule_label_sql(rule_set: str) -> str:
+def rule_label_sql(rule_set: str) -> str:
     # Label of the first matching rule of one set, for DuckDB.
     return f"""(SELECT r.label FROM referrer_rules r WHERE r.rule_set = '{rule_set}' AND (
         r.match_kind = 'fallback'
@@ -100,7 +100,7 @@ WITH kept AS (
   SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn
   FROM standardised_web_events
 ), labelled AS (
-  SELECT s._run_date, {_rule_label_sql('channels')} AS label FROM kept s WHERE rn = 1
+  SELECT s._run_date, {rule_label_sql('channels')} AS label FROM kept s WHERE rn = 1
 ), counted AS (SELECT _run_date, label, count(*) AS unique_events FROM labelled GROUP BY ALL)
 SELECT CAST(_run_date AS INT) AS _run_date, label, unique_events,
        CAST(dense_rank() OVER (PARTITION BY _run_date ORDER BY unique_events DESC) AS INT) AS rank

@@ -10,22 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.dates import day_folder, parse_run_date, run_date_int
-from visitlens.jobs.common import DEFAULT_RUN_DATE, curated_sql, lines, standardised
+from visitlens.jobs.attribution import rule_label_sql
+from visitlens.jobs.common import DEFAULT_RUN_DATE, LATEST_ORDER_SQL, curated_sql, lines, rules, standardised
 from visitlens.jobs.landing import STANDARDISED_FROM_LINES_SQL, late_files
 from visitlens.operators.dedup import WHOLE_ROW_TIES, latest_per_visitor
-from visitlens.plans.curate import with_source
+from visitlens.plans.curate import LABEL, with_source
 from visitlens.plans.jobs import (
     JobConfig,
+    JobFailed,
     backfill,
     curate_job,
+    curate_many,
     daily_load,
     run_stage,
+    run_task,
     standardise_days,
     standardise_job,
 )
 from visitlens.plans.workspace import new_workspace
-from visitlens.quality.checks import COLUMN_TYPE, ROW_COUNT_POSITIVE, VALID_VALUES, Check
-from visitlens.functions.referrer import DEFAULT_LABELS
+from visitlens.quality.checks import COLUMN_TYPE, PASS, ROW_COUNT_POSITIVE, VALID_VALUES, Check, curated_suite_for
+from visitlens.functions.referrer import DEFAULT_LABELS, classify, rules_from_frame
 from visitlens.schemas import RUN_DATE, STANDARDISED_COLUMNS
 from visitlens.sinks.tables import write_partitions
 from visitlens.sources.landing import FILE_NAME, LOAD_DAY
@@ -221,3 +225,78 @@ def custom_stage_day(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DA
     return read_table(spark, ws.table("snapshot"), run_date)
 
 
+
+
+def daily_load_with_own_checks(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
+                               rule_set: str = "channels", least: int = 3) -> DataFrame:
+    """Both jobs for one day with a rule set, checks and partitions of the caller's choice: what each check found.
+
+    A source with fewer than ``least`` visitors fails the curate job.  Without a
+    sound standardised day that job does not start.
+    """
+    chosen = rules_from_frame(rules(spark, data_dir), rule_set)[rule_set]
+    config = replace(
+        _config(spark, data_dir, "own_checks"), rules=chosen,
+        curated_suite=curated_suite_for([rule.label for rule in chosen], least),
+        standardised_partitions=(RUN_DATE, "device"), curated_partitions=(RUN_DATE, LABEL))
+    found = []
+    for task in ("standardise", "curate"):
+        try:
+            result = run_task(spark, task, parse_run_date(run_date).isoformat(), config)
+        except JobFailed as failure:
+            log.warning("%s", failure)
+            result = failure.result
+        found += [(task, check["check_name"], check["observed"], check["outcome"]) for check in result.report]
+        if result.gate != PASS or not result.rows_written:
+            break
+    return spark.createDataFrame(found, "job string, check_name string, observed bigint, outcome string")
+
+
+DAILY_LOAD_WITH_OWN_CHECKS_SQL = f"""
+WITH d AS (SELECT * FROM ({STANDARDISED_FROM_LINES_SQL}) WHERE _run_date = {DEFAULT_RUN_DATE}), s AS (
+  SELECT *, row_number() OVER (PARTITION BY distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM d
+), l AS (SELECT {rule_label_sql('channels')} AS label FROM s WHERE rn = 1),
+c AS (SELECT label, count(*) AS n FROM l GROUP BY label), r AS (
+  SELECT 'standardise' AS job, 'standardised_types' AS check_name, 0 AS observed, true AS good
+  UNION ALL SELECT 'standardise', 'standardised_not_empty', count(*), count(*) > 0 FROM d
+  UNION ALL SELECT 'curate', 'curated_types', 0, true
+  UNION ALL SELECT 'curate', 'curated_not_empty', count(*), count(*) > 0 FROM c
+  UNION ALL SELECT 'curate', 'curated_label_allowed', count(*) FILTER (WHERE label IS NULL),
+                   count(*) FILTER (WHERE label IS NULL) = 0 FROM c
+  UNION ALL SELECT 'curate', 'curated_count_min', count(*) FILTER (WHERE n < 3), count(*) FILTER (WHERE n < 3) = 0 FROM c
+)
+SELECT job, check_name, CAST(observed AS BIGINT) AS observed, CASE WHEN good THEN 'pass' ELSE 'fail' END AS outcome
+FROM r WHERE job = 'standardise' OR EXISTS (FROM d)
+"""
+
+
+def backfill_with_new_rules(spark: SparkSession, data_dir: str, old: str = "default", new: str = "channels") -> DataFrame:
+    """The landed history ranked under two rule sets, side by side: visitors by their old and new label.
+
+    Each set's ranking is stored in a table of its own and checked against the set's
+    labels.  A day that fails is reported and stops no other.
+    """
+    sets = {name: chosen for name, chosen in rules_from_frame(rules(spark, data_dir)).items() if name in (old, new)}
+    suites = {name: curated_suite_for([rule.label for rule in chosen]) for name, chosen in sets.items()}
+    config = replace(_config(spark, data_dir, "new_rules"), rules=sets[old], curated_suite=suites[old])
+    loaded = backfill(spark, config, raise_on_failure=False)
+    _, failures = curate_many(spark, config.standardised_table, loaded.days, f"{config.curated_table}_{new}",
+                              f"{config.curated_location}_{new}", sets[new], suites[new])
+    for day, names in sorted(failures.items()):
+        log.warning("rules %s: run date %s failed checks %s; its written rows stay", new, day, names)
+    kept = latest_per_visitor(spark.read.table(config.standardised_table))
+    labels = [classify(F.col("referring_domain"), sets[name]).alias(f"{age}_label")
+              for age, name in (("old", old), ("new", new))]
+    return kept.groupBy(RUN_DATE, *labels).agg(F.count(F.lit(1)).alias("visitors"))
+
+
+BACKFILL_WITH_NEW_RULES_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY _run_date, distinct_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+  FROM ({STANDARDISED_FROM_LINES_SQL})
+), l AS (
+  SELECT _run_date, {rule_label_sql('default')} AS old_label, {rule_label_sql('channels')} AS new_label
+  FROM s WHERE rn = 1
+)
+SELECT _run_date, old_label, new_label, count(*) AS visitors FROM l GROUP BY ALL
+"""

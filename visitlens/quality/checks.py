@@ -60,6 +60,14 @@ CURATED_SUITE: tuple[Check, ...] = (
 )
 
 
+def curated_suite_for(labels: Sequence[str], least: int = 0) -> tuple[Check, ...]:
+    """Checks of a ranking with labels of its own, each of which must have ``least`` visitors or more."""
+    types, not_empty, *_ = CURATED_SUITE
+    return (types, not_empty,
+            Check("curated_label_allowed", VALID_VALUES, column="domain_of_interest", valid_values=tuple(labels)),
+            Check("curated_count_min", VALID_MIN, column="unique_events", valid_min=least))
+
+
 class DataQualityError(RuntimeError):
     """A check could not be evaluated, or did not pass."""
 
