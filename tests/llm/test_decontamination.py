@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import frame, sentence
 from visitlens.llm import decontamination
 from visitlens.llm.decontamination import _places, benchmark_leaks, common_in_order, without_leaks
+from visitlens.llm.words import texts_of, words_of
 
 
 def test_common_subsequence_equals_the_plain_table():
@@ -22,6 +24,27 @@ def test_common_subsequence_equals_the_plain_table():
         assert common_in_order(_places(a), len(a), b) == table[-1, -1]
 
 
+def test_sums_of_row_groups_equal_plain_sums():
+    rng = np.random.default_rng(2)
+    table = rng.integers(0, 9, (50, 3)).astype(np.float64)
+    for groups in (0, 1, 7, 1500):
+        sizes = rng.choice([1, 2, 31, 32, 33, 1100], groups, p=[0.4, 0.3, 0.1, 0.1, 0.09, 0.01])
+        which = rng.integers(0, 50, sizes.sum())
+        sums = decontamination.row_sums(table, which, np.cumsum(sizes) - sizes)
+        assert sums.tolist() == [table[x].sum(axis=0).tolist() for x in np.split(which, np.cumsum(sizes))[:-1]]
+
+
+def test_every_text_shapes_the_latent_space(spark):
+    count, rare = 12_000, 400
+    ids = spark.range(count).withColumn("text", F.when(F.col("id") % (count // rare) == 0, "seldom").otherwise("often"))
+    items = spark.createDataFrame([("seldom often",)], "text string")
+    space = decontamination.latent_space(ids.select("text"), items)
+    seldom, often = decontamination._terms(words_of(texts_of(pa.array(["seldom often"]))).names)
+    # A word's weight is the logarithm of all passages over those that hold it.
+    assert np.sqrt(space.energy[seldom]) == pytest.approx(np.log((count + 2) / (rare + 1)), abs=1e-12)
+    assert np.sqrt(space.energy[often]) == pytest.approx(np.log((count + 2) / (count - rare + 1)), abs=1e-12)
+
+
 def test_copies_and_rewordings_are_found(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (12, 20, 34, 60, 90)]

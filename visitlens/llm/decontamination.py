@@ -2,9 +2,8 @@
 
 1. Every text gives passages of a fixed number of words.  A randomised singular
    value decomposition of their TF-IDF matrix, its one large product summed over
-   all tasks, yields a latent space.  A bounded sample of texts decides the space;
-   it is an index, and every text is then searched in it.  The items' own passages
-   are rows of the matrix too, and weigh most, so that the space tells items apart.
+   all tasks, yields a latent space.  The passages of every text are rows of the
+   matrix.  So are the items' own, which weigh most, so that the space tells items apart.
 2. Overlapping passages of all texts are compared with all items by the cosine of
    their vectors in that space.  Both vectors are scaled to the length they have
    there, so a copy stays close to its item however many items share the space.
@@ -42,8 +41,6 @@ CELL = 16
 #: Terms in more than this share of all passages tell nothing apart in the latent space.
 #: Items that so many passages hold are found by their rarest words, which have no such limit.
 COMMON = 0.05
-#: Texts that the latent space is fitted on; they are drawn at random.
-SAMPLE_TEXTS = 10_000
 #: Least cosine of a candidate, and the least part of its weight that lies on terms of the items.
 NEAR, KNOWN = 0.6, 0.15
 #: Share of an item's words found in order that makes a copy, or with the answer a rewording.
@@ -57,6 +54,8 @@ ITEMS = 20_000
 RARE_PART = 3
 
 _PIECE = 1 << 20
+#: Rows of one group, and groups, that are summed side by side.
+_RUN, _GROUPS = 32, 512
 #: Leading bits of word names by which most words of a text are passed over.
 _LEAD_BITS = 18
 
@@ -106,9 +105,34 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(1e-9, np.linalg.norm(rows, axis=-1, keepdims=True))
 
 
+def row_sums(table: np.ndarray, which: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sums of groups of rows: group ``i`` has the rows ``which[firsts[i]:firsts[i + 1]]`` of ``table``.
+
+    No group is empty.  Many groups grow together by a row each, several times as
+    fast as one group after another; long groups are first summed in runs.
+    """
+    sizes = np.diff(firsts, append=len(which))
+    if len(sizes) and sizes.max() > _RUN:
+        runs = -(-sizes // _RUN)
+        opens = np.cumsum(runs) - runs
+        group = np.repeat(np.arange(len(sizes)), runs)
+        starts = firsts[group] + _RUN * (np.arange(len(group)) - opens[group])
+        return row_sums(row_sums(table, which, starts), np.arange(len(group)), opens)
+    out = np.empty((len(sizes), table.shape[1]), table.dtype)
+    order = np.argsort(-sizes, kind="stable")
+    for k in range(0, len(order), _GROUPS):
+        some = order[k:k + _GROUPS]
+        at, size = firsts[some], sizes[some]
+        total = table[which[at]]
+        for i in range(1, size[0]):
+            longer = np.count_nonzero(size > i)
+            total[:longer] += table[which[at[:longer] + i]]
+        out[some] = total
+    return out
+
+
 def latent_space(texts: DataFrame, items: DataFrame) -> Space:
-    """The space of the passages of two one-column frames, of a sample of the texts and of all items."""
-    texts = texts.sample(min(1.0, SAMPLE_TEXTS / max(1, texts.count())), seed=3)
+    """The space of all passages of two one-column frames, the texts and the items."""
     counts = matrix_sum(texts, (TERMS, 2), _count)
     passages = counts[0, 1]
     weights = np.log((2 + passages) / (1 + counts[:, 0]))
@@ -127,10 +151,10 @@ def latent_space(texts: DataFrame, items: DataFrame) -> Space:
                 continue
             terms, passage = terms[used], np.searchsorted(starts, used, side="right") - 1
             opens = np.concatenate([[True], np.diff(passage) > 0])
-            rows = np.add.reduceat(weighted[terms], np.flatnonzero(opens))
+            rows = row_sums(weighted, terms, np.flatnonzero(opens))
             order, terms = _by_term(terms)
             first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
-            total[terms[first]] += np.add.reduceat(rows[(np.cumsum(opens) - 1)[order]], first)
+            total[terms[first]] += row_sums(rows, (np.cumsum(opens) - 1)[order], first)
 
     product, own = (matrix_sum(x, (TERMS, DIRECTIONS), multiply) for x in (texts, items))
     product += own * 10 * max(1.0, np.linalg.norm(product) / max(1e-12, np.linalg.norm(own)))
