@@ -1,6 +1,11 @@
 """The whole pipeline on generated and odd documents."""
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from visitlens.llm import decontamination
 
 
 def test_stages_narrow_the_documents(spark, mid_dir):
@@ -24,3 +29,12 @@ def test_odd_rows(spark, odd_docs, no_docs, small_dir):
     for docs in (odd_docs, no_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, small_dir).checkpoint()
+
+
+def test_benchmark_search_weighs_words_by_all_documents(spark, small_dir, monkeypatch):
+    spaces, fit = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda *frames: spaces.append(fit(*frames)) or spaces[-1])
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("one short text").alias("text"))
+    assert corpus_pipeline.decontamination(spark, docs, small_dir).count() == 12_000
+    # A word that no document holds weighs the logarithm of all passages, one for each document here.
+    assert np.sqrt(spaces[0].energy.max()) == pytest.approx(np.log(12_000 + 2), abs=1e-12)
