@@ -45,6 +45,15 @@ def test_every_text_shapes_the_latent_space(spark):
     assert np.sqrt(space.energy[often]) == pytest.approx(np.log((count + 2) / (count - rare + 1)), abs=1e-12)
 
 
+def test_only_rows_of_telling_terms_travel(spark, monkeypatch):
+    shapes, add_up = [], decontamination.matrix_sum
+    monkeypatch.setattr(decontamination, "matrix_sum", lambda rows, shape, add: shapes.append(shape) or add_up(rows, shape, add))
+    texts = frame(spark, ["seldom words", *["other text"] * 60]).select("text")
+    decontamination.latent_space(texts, spark.createDataFrame([("seldom other",)], "text string"))
+    # "other" stands in most passages and "words" in no item.
+    assert [rows for rows, columns in shapes if columns == decontamination.DIRECTIONS] == [1, 1]
+
+
 def test_copies_and_rewordings_are_found(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (12, 20, 34, 60, 90)]

@@ -138,7 +138,10 @@ def latent_space(texts: DataFrame, items: DataFrame) -> Space:
     weights = np.log((2 + passages) / (1 + counts[:, 0]))
     telling = (matrix_sum(items, (TERMS, 2), _count)[:, 0] > 0) & (counts[:, 0] <= max(1, COMMON * passages))
     start = np.linalg.qr(np.random.default_rng(3).normal(size=(TERMS, DIRECTIONS)))[0]
-    weighted = (start * (weights * telling)[:, None]).astype(np.float32)
+    # Only rows of telling terms are summed and sent; all others are zero.
+    chosen = np.flatnonzero(telling)
+    row_of = np.cumsum(telling) - 1
+    weighted = (start * weights[:, None])[chosen].astype(np.float32)
 
     def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
         """Add the passages' part of AᵀA times the start, for the TF-IDF matrix A."""
@@ -149,14 +152,16 @@ def latent_space(texts: DataFrame, items: DataFrame) -> Space:
             used = np.flatnonzero(telling[terms])
             if not len(used):
                 continue
-            terms, passage = terms[used], np.searchsorted(starts, used, side="right") - 1
+            terms, passage = row_of[terms[used]], np.searchsorted(starts, used, side="right") - 1
             opens = np.concatenate([[True], np.diff(passage) > 0])
             rows = row_sums(weighted, terms, np.flatnonzero(opens))
             order, terms = _by_term(terms)
             first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]]))
             total[terms[first]] += row_sums(rows, (np.cumsum(opens) - 1)[order], first)
 
-    product, own = (matrix_sum(x, (TERMS, DIRECTIONS), multiply) for x in (texts, items))
+    product, own = np.zeros((2, TERMS, DIRECTIONS))
+    for whole, rows in ((product, texts), (own, items)):
+        whole[chosen] = matrix_sum(rows, (len(chosen), DIRECTIONS), multiply)
     product += own * 10 * max(1.0, np.linalg.norm(product) / max(1e-12, np.linalg.norm(own)))
     product *= (weights * telling)[:, None]
     # The eigenvectors of AᵀA within the range of the product.
